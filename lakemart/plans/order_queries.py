@@ -7,7 +7,7 @@ the order messages, so Catalyst prunes and pushes filters through all layers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.operators import reports
@@ -136,3 +136,27 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return row.select("messages", "corrupt", "silver_orders", "fact_rows",
                       "fact_total", "revenue_total",
                       F.coalesce(balanced, F.lit(False)).alias("balanced"))
+
+
+def gold_report(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The gold check in one result: the order count, a preview of the ``n``
+    facts with the smallest order ids, then the ``n`` earliest days of
+    revenue (null date first). ``section`` tells the parts apart and
+    ``position`` orders rows within a part."""
+    fact = fact_orders_query(spark, folder)
+    count = reports.order_count(fact).select(
+        F.lit("order_count").alias("section"), F.lit(1).alias("position"),
+        F.lit(None).cast("string").alias("order_id"), F.lit(None).cast("date").alias("date_key"),
+        F.lit(None).cast(reports.MONEY).alias("amount"), F.col("order_count"))
+    preview = reports.preview_orders(fact, n).select(
+        F.lit("preview").alias("section"),
+        F.row_number().over(Window.orderBy("order_id")).alias("position"),
+        "order_id", "date_key", F.col("total_amount").cast(reports.MONEY).alias("amount"),
+        F.lit(None).cast("bigint").alias("order_count"))
+    first_days = reports.revenue_first_days(fact, n).select(
+        F.lit("revenue_first_days").alias("section"),
+        F.row_number().over(Window.orderBy(F.col("date_key").asc_nulls_first()))
+        .alias("position"),
+        F.lit(None).cast("string").alias("order_id"), "date_key",
+        F.col("revenue").alias("amount"), F.lit(None).cast("bigint").alias("order_count"))
+    return count.unionByName(preview).unionByName(first_days)
