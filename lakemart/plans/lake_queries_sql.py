@@ -18,7 +18,7 @@ from lakemart.plans.product_queries_sql import (
 from lakemart.plans.user_queries_sql import DIM_USERS_SQL, SILVER_USERS_CTE, SILVER_USERS_SQL
 
 STREAM_LAND_ORDERS_SQL = """
-SELECT value, CAST(timezone('UTC', now()) AS DATE) AS dt FROM order_messages"""
+SELECT coalesce(value, '') AS value, CAST(timezone('UTC', now()) AS DATE) AS dt FROM order_messages"""
 
 LAND_USER_SNAPSHOTS_SQL = """
 SELECT user_id, name, username, email, phone, gender, address, job, created_at, snapshot_file
