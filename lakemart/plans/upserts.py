@@ -52,6 +52,18 @@ def _match(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) ->
     return left.alias("_l").join(right.alias("_r"), cond, how).select("_l.*")
 
 
+def _partition_literal(value, type_name: str) -> str:
+    """SQL literal of a partition value, as a PARTITION clause takes it."""
+    if value is None:
+        return "NULL"
+    if type_name == "date":
+        return f"DATE'{value.isoformat()}'"
+    if type_name in ("int", "bigint", "smallint", "tinyint"):
+        return str(int(value))
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def clear_partitions(spark: SparkSession, path: str, schema_df: DataFrame,
                       partition: str, values: list) -> None:
     """Empty the given partitions of the table at ``path``.
@@ -69,7 +81,7 @@ def clear_partitions(spark: SparkSession, path: str, schema_df: DataFrame,
     ptype = dict(schema_df.dtypes)[partition]
     try:
         for value in values:
-            literal = "NULL" if value is None else f"CAST('{value}' AS {ptype})"
+            literal = _partition_literal(value, ptype)
             spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition} = {literal}) "
                       f"SELECT {', '.join(data_cols)} FROM {empty_view}")
     finally:
