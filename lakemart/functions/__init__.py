@@ -5,6 +5,7 @@ from lakemart.functions.json import (
     is_json_object,
     json_field,
     parse_json_or_null,
+    with_fields_once,
 )
 from lakemart.functions.times import (
     folder_stamp,
@@ -19,4 +20,5 @@ __all__ = [
     "parse_iso_timestamp",
     "parse_json_or_null",
     "utc_date",
+    "with_fields_once",
 ]

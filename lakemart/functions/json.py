@@ -31,3 +31,15 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 def json_field(parsed: Column, name: str, type_name: str) -> Column:
     """Top-level field ``name`` cast to ``type_name``; null when absent or unfit."""
     return F.try_variant_get(parsed, f"$.{name}", type_name)
+
+
+def with_fields_once(df, fields: dict[str, Column]):
+    """Add ``fields`` to ``df`` so that each is computed once per row.
+
+    The fields are produced by a one-row generator (``inline`` of a
+    one-element array of structs). Filters on them then stay above the
+    generator instead of being pushed below it with the field expressions
+    copied in, which would repeat an expensive parse for every predicate.
+    """
+    struct = F.struct(*[expr.alias(name) for name, expr in fields.items()])
+    return df.select(*df.columns, F.inline(F.array(struct)))

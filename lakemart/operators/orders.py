@@ -20,6 +20,7 @@ from lakemart.functions import (
     parse_iso_timestamp,
     parse_json_or_null,
     utc_date,
+    with_fields_once,
 )
 from lakemart.operators.dedup import latest_per_key
 
@@ -58,15 +59,11 @@ def decode_orders(df: DataFrame, text_col: str = "value") -> DataFrame:
     ``is_object`` false and null fields. Other input columns are kept.
     """
     text = F.col(text_col)
-    parsed = parse_json_or_null(text)
-    with_parsed = df.withColumn("_parsed", parsed)
-    obj = is_json_object(text, F.col("_parsed"))
+    with_parsed = df.withColumn("_parsed", parse_json_or_null(text))
+    checked = with_fields_once(with_parsed, {"is_object": is_json_object(text, F.col("_parsed"))})
     fields = {name: F.when(F.col("is_object"), json_field(F.col("_parsed"), name, type_name))
               for name, type_name in ORDER_FIELDS}
-    return (with_parsed
-            .withColumn("is_object", obj)
-            .withColumns(fields)
-            .drop("_parsed"))
+    return with_fields_once(checked, fields).drop("_parsed")
 
 
 def bronze_order_rows(decoded: DataFrame, text_col: str = "value") -> DataFrame:

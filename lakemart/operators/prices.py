@@ -11,24 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions import is_json_object, parse_json_or_null
+from lakemart.functions import is_json_object, parse_json_or_null, with_fields_once
 
 PRICE_ROW_COLUMNS = ["timestamp", "vendor", "vendor_product_id", "price"]
 
 
 def classify_checks(checks: DataFrame) -> DataFrame:
     """Add ``outcome`` (failed, no_price, priced) and the numeric ``price``."""
-    parsed = parse_json_or_null(F.col("body"))
-    with_parsed = checks.withColumn("_parsed", parsed)
-    price = F.try_variant_get(F.col("_parsed"), "$.price", "double")
+    with_parsed = checks.withColumn("_parsed", parse_json_or_null(F.col("body")))
+    checked = with_fields_once(with_parsed, {
+        "_is_object": is_json_object(F.col("body"), F.col("_parsed")),
+        "_price": F.try_variant_get(F.col("_parsed"), "$.price", "double"),
+    })
     failed = (F.col("status").isNull() | (F.col("status") != 200) | F.col("body").isNull()
-              | ~is_json_object(F.col("body"), F.col("_parsed")))
-    return (with_parsed
-            .withColumn("outcome", F.when(failed, F.lit("failed"))
-                        .when(price.isNull(), F.lit("no_price"))
-                        .otherwise(F.lit("priced")))
-            .withColumn("price", F.when(F.col("outcome") == "priced", price))
-            .drop("_parsed"))
+              | ~F.col("_is_object"))
+    outcome = (F.when(failed, F.lit("failed"))
+               .when(F.col("_price").isNull(), F.lit("no_price"))
+               .otherwise(F.lit("priced")))
+    classified = with_fields_once(checked, {"outcome": outcome})
+    return (classified.withColumn("price", F.when(F.col("outcome") == "priced", F.col("_price")))
+            .drop("_parsed", "_is_object", "_price"))
 
 
 def price_rows(checks: DataFrame) -> DataFrame:

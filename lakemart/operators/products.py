@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions import is_json_object, parse_json_or_null, utc_date
+from lakemart.functions import is_json_object, parse_json_or_null, utc_date, with_fields_once
 from lakemart.operators.dedup import latest_per_key
 
 MEASURES = ["price", "original_price", "rating_average", "review_count"]
@@ -28,18 +28,17 @@ UNKNOWN_CATEGORY = "Unknown"
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` (failed, unreadable, empty, ok) and ``_data``, the
     array of product elements of readable responses."""
-    parsed = parse_json_or_null(F.col("body"))
-    with_parsed = responses.withColumn("_parsed", parsed)
-    data = F.try_variant_get(F.col("_parsed"), "$.data", "array<variant>")
-    is_object = is_json_object(F.col("body"), F.col("_parsed"))
+    with_parsed = responses.withColumn("_parsed", parse_json_or_null(F.col("body")))
+    checked = with_fields_once(with_parsed, {
+        "_is_object": is_json_object(F.col("body"), F.col("_parsed")),
+        "_data": F.try_variant_get(F.col("_parsed"), "$.data", "array<variant>"),
+    })
     failed = F.col("status").isNull() | (F.col("status") != 200) | F.col("body").isNull()
     outcome = (F.when(failed, F.lit("failed"))
-               .when(~is_object, F.lit("unreadable"))
+               .when(~F.col("_is_object"), F.lit("unreadable"))
                .when(F.col("_data").isNull() | (F.size("_data") == 0), F.lit("empty"))
                .otherwise(F.lit("ok")))
-    return (with_parsed.withColumn("_data", data)
-            .withColumn("outcome", outcome)
-            .drop("_parsed"))
+    return with_fields_once(checked, {"outcome": outcome}).drop("_parsed", "_is_object")
 
 
 def crawl_rows(responses: DataFrame, keep: tuple[str, ...] = ("response_id", "pos")) -> DataFrame:
