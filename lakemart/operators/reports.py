@@ -131,14 +131,18 @@ def top_buyers(fact: DataFrame, dim_users: DataFrame, k: int = 10) -> DataFrame:
 
 def revenue_by_job(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Orders and revenue per user job; unmatched facts share the null job."""
+    # Facts are reduced to one row per user before the join, so the join
+    # shuffles one row per buyer and a hot user costs nothing extra.
+    per_user = fact.groupBy("user_id").agg(F.count(F.lit(1)).alias("_orders"),
+                                           F.sum("total_amount").alias("_revenue"))
     jobs = dim_users.where(F.col("user_id").isNotNull()).select("user_id", "job")
-    joined = fact.select("user_id", "total_amount").join(jobs, "user_id", "left")
+    joined = per_user.join(jobs, "user_id", "left")
     return (joined.groupBy("job")
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 money_sum("total_amount").alias("revenue")))
+            .agg(F.sum("_orders").cast("bigint").alias("orders"),
+                 money_sum("_revenue").alias("revenue")))
 
 
-def approx_daily_buyers(fact: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def approx_daily_buyers(fact: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct buyers per non-null date (HyperLogLog++)."""
     return (fact.where(F.col("date_key").isNotNull())
             .groupBy("date_key")
