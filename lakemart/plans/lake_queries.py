@@ -34,10 +34,17 @@ def _now() -> dt.datetime:
 
 # ---------------------------------------------------------------- landing
 
-def land_orders(spark: SparkSession, folder: str, lake: Lake) -> None:
+# Lines per landed order file in the lake pipelines. The topic landing on
+# its own keeps the small default cap; a pipeline lands bigger files so that
+# bronze reads few files.
+PIPELINE_LINES_PER_FILE = 100_000
+
+
+def land_orders(spark: SparkSession, folder: str, lake: Lake,
+                lines_per_file: int = PIPELINE_LINES_PER_FILE) -> None:
     """Land the order topic (the ``order_messages`` table as a stream)."""
     stream = order_streams.table_order_stream(spark, folder)
-    order_streams.run_to_end(order_streams.land_order_stream(stream, lake))
+    order_streams.run_to_end(order_streams.land_order_stream(stream, lake, lines_per_file))
 
 
 def land_users(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
@@ -60,7 +67,7 @@ def land_all(spark: SparkSession, folder: str, lake: Lake) -> None:
 def stream_land_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Land the order topic as JSON Lines; returns every landed line."""
     lake = new_lake(spark, "stream_land_orders")
-    land_orders(spark, folder, lake)
+    land_orders(spark, folder, lake, order_streams.DEFAULT_LINES_PER_FILE)
     return order_streams.read_landed_orders(spark, lake)
 
 
