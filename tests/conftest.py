@@ -66,5 +66,7 @@ def write_table(spark, folder: str, name: str, rows, schema: str) -> None:
 
     os.makedirs(folder, exist_ok=True)
     frame = spark.createDataFrame(rows, schema).toPandas()
-    pq.write_table(pa.Table.from_pandas(frame, preserve_index=False),
-                   os.path.join(folder, f"{name}.parquet"))
+    table = pa.Table.from_pandas(frame, preserve_index=False)
+    fields = [pa.field(f.name, pa.timestamp("us", tz="UTC"))
+              if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    pq.write_table(table.cast(pa.schema(fields)), os.path.join(folder, f"{name}.parquet"))

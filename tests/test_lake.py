@@ -105,9 +105,10 @@ def test_user_snapshots_land_once_as_named_arrays(spark, tmp_path):
         "2024-01-15/2024-01-15T020341Z/users_master_2024-01-15T020311Z.json",
         "2024-05-15/2024-05-15T020431Z/users_master_2024-05-15T020407Z.json"]
     with open(files[0], encoding="utf-8") as fh:
-        records = json.load(fh)
-    assert {"user_id": "1", "phone": None} .items() <= records[0].items() or \
-        {"user_id": "1", "phone": None}.items() <= records[1].items()
+        records = {r["user_id"]: r for r in json.load(fh)}
+    assert set(records["1"]) == {"user_id", "name", "username", "email", "phone", "gender",
+                                 "address", "job", "created_at"}
+    assert records["1"]["phone"] is None and records["1"]["address"] == "Số 1, Hà Nội"
     manifest = landing.land_user_snapshots(spark, rows, lake)
     back = landing.read_landed_users(spark, lake, manifest)
     assert sorted(tuple(r) for r in back.collect()) == sorted(r[:10] for r in user_rows())
