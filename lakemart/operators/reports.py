@@ -201,3 +201,37 @@ def order_key_report(decoded: DataFrame) -> DataFrame:
                       F.min("first_seen").alias("first_seen"),
                       F.max("last_seen").alias("last_seen")))
     return per_order.where(F.col("order_id").isNull() | (F.col("messages") > 1))
+
+
+def repeat_buyers(fact: DataFrame) -> DataFrame:
+    """Users who ordered on two or more distinct days: how many days, the
+    first and second order day and the days between them.
+
+    Facts are first reduced to distinct (user, day) pairs, so a user's
+    sequence is at most one row per calendar day however many orders the
+    user places; the per-user window is bounded by the calendar.
+    """
+    days = (fact.where(F.col("user_id").isNotNull() & F.col("date_key").isNotNull())
+            .select("user_id", "date_key").distinct())
+    first = F.min("date_key").over(Window.partitionBy("user_id"))
+    marked = days.withColumn("_first", first)
+    per_user = marked.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.min("date_key").alias("first_date"),
+        F.min(F.when(F.col("date_key") > F.col("_first"), F.col("date_key")))
+        .alias("second_date"))
+    return (per_user.where(F.col("order_days") >= 2)
+            .withColumn("days_to_second", F.datediff("second_date", "first_date")))
+
+
+def hourly_order_profile(fact: DataFrame) -> DataFrame:
+    """Orders, units and revenue per UTC weekday (1 = Sunday) and hour of the
+    order time, for sizing the order pipeline by time of day."""
+    timed = fact.where(F.col("order_time").isNotNull())
+    micros_of_day = F.pmod(F.unix_micros("order_time"), F.lit(86_400_000_000))
+    hour = F.floor(micros_of_day / F.lit(3_600_000_000)).cast("int")
+    return (timed.groupBy(F.dayofweek(utc_date(F.col("order_time"))).alias("day_of_week"),
+                          hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("quantity").cast("bigint").alias("units"),
+                 money_sum("total_amount").alias("revenue")))

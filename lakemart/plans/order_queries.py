@@ -160,3 +160,13 @@ def gold_report(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
         F.lit(None).cast("string").alias("order_id"), "date_key",
         F.col("revenue").alias("amount"), F.lit(None).cast("bigint").alias("order_count"))
     return count.unionByName(preview).unionByName(first_days)
+
+
+def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with orders on two or more days and the gap to their second."""
+    return reports.repeat_buyers(fact_orders_query(spark, folder))
+
+
+def hourly_order_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per UTC weekday and hour of the day."""
+    return reports.hourly_order_profile(fact_orders_query(spark, folder))

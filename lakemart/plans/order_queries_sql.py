@@ -157,3 +157,20 @@ SELECT (SELECT count(*) FROM order_messages) AS messages,
        (SELECT count(*) FROM silver) = (SELECT count(*) FROM fact)
          AND (SELECT sum(total_amount) FROM fact) IS NOT DISTINCT FROM (SELECT sum(revenue) FROM daily)
          AS balanced"""
+
+REPEAT_BUYERS_SQL = "WITH " + SILVER_AND_FACT_CTE + """,
+days AS (SELECT DISTINCT user_id, date_key FROM fact
+         WHERE user_id IS NOT NULL AND date_key IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY date_key) AS rn FROM days)
+SELECT user_id, count(*) AS order_days, min(date_key) AS first_date,
+       min(CASE WHEN rn = 2 THEN date_key END) AS second_date,
+       CAST(datediff('day', min(date_key), min(CASE WHEN rn = 2 THEN date_key END)) AS INTEGER)
+         AS days_to_second
+FROM ranked GROUP BY user_id HAVING count(*) >= 2"""
+
+HOURLY_ORDER_PROFILE_SQL = "WITH " + SILVER_AND_FACT_CTE + """
+SELECT CAST(dayofweek(timezone('UTC', order_time)) + 1 AS INTEGER) AS day_of_week,
+       CAST(hour(timezone('UTC', order_time)) AS INTEGER) AS hour,
+       count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
+FROM fact WHERE order_time IS NOT NULL GROUP BY 1, 2"""

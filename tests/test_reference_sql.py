@@ -33,6 +33,8 @@ CASES = [
     (order_queries.message_volume_by_day, order_queries_sql.MESSAGE_VOLUME_BY_DAY_SQL),
     (order_queries.order_key_report, order_queries_sql.ORDER_KEY_REPORT_SQL),
     (order_queries.revenue_reconciliation, order_queries_sql.REVENUE_RECONCILIATION_SQL),
+    (order_queries.repeat_buyers, order_queries_sql.REPEAT_BUYERS_SQL),
+    (order_queries.hourly_order_profile, order_queries_sql.HOURLY_ORDER_PROFILE_SQL),
     (user_queries.silver_users_query, user_queries_sql.SILVER_USERS_SQL),
     (user_queries.user_email_conflicts, user_queries_sql.USER_EMAIL_CONFLICTS_SQL),
     (user_queries.snapshot_summary, user_queries_sql.SNAPSHOT_SUMMARY_SQL),
