@@ -2,7 +2,9 @@
 
 Consecutive observations of a key with equal values (nulls equal) form one
 version. A version starts where the values differ from the previous
-observation; it ends where the next version starts.
+observation; it ends where the next version starts. Previous and next rows
+come from :func:`lakemart.operators.sequence.previous_value`, so a key with
+very many observations is spread over many tasks.
 
 ``versions`` builds a whole history. ``merge_versions`` folds new
 observations into a stored history, touching only each key's open version,
@@ -13,28 +15,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.operators.sequence import previous_value
+
 
 def _version_starts(rows: DataFrame, key: Sequence[str], order_by: Sequence[str],
                     value_columns: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(*order_by)
     values = F.struct(*value_columns)
-    flagged = rows.withColumn("_prev", F.lag(values).over(w))
-    first = F.row_number().over(w) == 1
-    return (flagged.withColumn("_first", first)
-            .where(F.col("_first") | ~values.eqNullSafe(F.col("_prev")))
-            .drop("_prev", "_first"))
+    flagged = previous_value(rows, key, order_by, values, "_prev")
+    # The previous values are a struct, null only before a key's first row.
+    return (flagged.where(F.col("_prev").isNull() | ~values.eqNullSafe(F.col("_prev")))
+            .drop("_prev"))
 
 
 def _close(starts: DataFrame, key: Sequence[str], order_by: Sequence[str],
            value_columns: Sequence[str], start_column: str) -> DataFrame:
     # Two versions starting at the same instant: the later-ordered one wins.
     keep = latest_per_key_by_start(starts, key, start_column, order_by, value_columns)
-    w = Window.partitionBy(*key).orderBy("valid_from")
-    return (keep.withColumn("valid_to", F.lead("valid_from").over(w))
-            .withColumn("is_current", F.col("valid_to").isNull())
+    closed = previous_value(keep, key, ["valid_from"], F.col("valid_from"), "valid_to",
+                            descending=True)
+    return (closed.withColumn("is_current", F.col("valid_to").isNull())
             .select(*key, *value_columns, "valid_from", "valid_to", "is_current"))
 
 

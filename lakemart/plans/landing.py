@@ -43,10 +43,11 @@ ROWS_PER_SNAPSHOT_FILE = 1_000_000
 def json_array_lines(records: DataFrame, chunks: int) -> DataFrame:
     """Lines that make each of ``chunks`` groups of ``records.json`` one JSON
     array: ``[`` opens a chunk's first record, ``,`` precedes the others and
-    ``]`` closes the last. Records are spread over chunks by a hash, so each
-    chunk, and each file written from it, has a bounded size."""
-    chunked = records.withColumn(
-        "_chunk", F.pmod(F.xxhash64("json"), F.lit(chunks)).cast("int"))
+    ``]`` closes the last. Records are spread over chunks at random (a
+    seeded draw, repeated alike when a task is retried), so each chunk, and
+    each file written from it, has a bounded size even when many records are
+    identical copies."""
+    chunked = records.withColumn("_chunk", (F.rand(17) * F.lit(chunks)).cast("int"))
     w = Window.partitionBy("_chunk").orderBy("json")
     position = F.row_number().over(w)
     size = F.count(F.lit(1)).over(Window.partitionBy("_chunk"))
