@@ -8,9 +8,10 @@
   ``raw/price_history/<vendor>/<UTC stamp>/``.
 
 Spark names the files it writes, so each job writes to a fresh staging
-folder of its own and then moves the finished files to their final names.
-A folder that already holds files is never written again, so landing the
-same snapshot or crawl twice adds no second copy.
+folder of its own, names the files there, and moves each finished folder
+into place with one rename. A landed folder is therefore whole or absent,
+and one that exists is never written again, so landing the same snapshot
+or crawl twice adds no second copy.
 """
 
 from __future__ import annotations
@@ -100,8 +101,13 @@ def land_user_snapshots(spark: SparkSession, snapshot_rows: DataFrame, lake: Lak
         json_array_lines(records, chunks).write.partitionBy("_chunk").text(staging)
         staged = [f for k in range(chunks)
                   for f in storage.list_files(spark, f"{staging}/_chunk={k}")]
-        _move_staged(spark, staged, snap.folder, posixpath.basename(snap.snapshot_file))
-        manifest.append((snap.snapshot_file, snap.folder, snap.rows, "landed"))
+        # Name the files inside the staging folder, then move the finished
+        # folder into place in one rename: a landed folder is always whole.
+        ready = f"{staging}/ready"
+        _move_staged(spark, staged, ready, posixpath.basename(snap.snapshot_file))
+        landed = storage.move_dir(spark, ready, snap.folder)
+        manifest.append((snap.snapshot_file, snap.folder, snap.rows,
+                         "landed" if landed else "exists"))
     return spark.createDataFrame(
         manifest, "snapshot_file string, folder string, rows bigint, status string")
 
@@ -120,8 +126,8 @@ def read_landed_users(spark: SparkSession, lake: Lake, manifest: DataFrame) -> D
 def _land_by_folder(spark: SparkSession, df: DataFrame, staging: str, root: str,
                     dirs: list[str], write) -> None:
     """Write ``df`` partitioned by ``dirs`` into ``staging`` with ``write``,
-    then move each leaf's files to ``root/<value>/<value>/`` unless that
-    folder already holds files."""
+    then move each finished leaf folder to ``root/<value>/<value>/`` in one
+    rename, unless that folder already exists."""
     write(df.write.partitionBy(*dirs), staging)
     leaves = (df.select(*dirs).distinct()
               .select(F.concat_ws("/", *[F.concat(F.lit(f"{d}="), F.col(d)) for d in dirs])
@@ -129,10 +135,7 @@ def _land_by_folder(spark: SparkSession, df: DataFrame, staging: str, root: str,
                       F.concat_ws("/", *[F.col(d) for d in dirs]).alias("target"))
               .collect())
     for leaf in leaves:
-        target = f"{root}/{leaf.target}"
-        if storage.is_nonempty_dir(spark, target):
-            continue
-        _move_staged(spark, storage.list_files(spark, f"{staging}/{leaf.leaf}"), target, None)
+        storage.move_dir(spark, f"{staging}/{leaf.leaf}", f"{root}/{leaf.target}")
 
 
 def crawl_products_landing(spark: SparkSession, responses: DataFrame, lake: Lake

@@ -50,7 +50,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
+def move_dir(spark: SparkSession, source: str, target: str) -> bool:
+    """Move folder ``source`` to ``target`` in one rename, creating the
+    parent. Returns False, moving nothing, when ``target`` already exists."""
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    if fs.exists(dst):
+        return False
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+    return True
