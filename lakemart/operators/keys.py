@@ -1,9 +1,8 @@
 """Key checks for the operational tables: primary and foreign keys.
 
 Both are set operations Spark runs distributed: a grouped count for
-duplicate keys and a left anti join for dangling references. The anti join
-probes against the parent's distinct keys, so repeated parent rows do not
-multiply the work.
+duplicate keys, and for dangling references an anti join of distinct keys
+followed by a semi join of the child rows against the missing keys.
 """
 
 from __future__ import annotations
@@ -34,9 +33,19 @@ def check_primary_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def dangling(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-null ``fk`` equals no parent ``pk``."""
+    """Child rows whose non-null ``fk`` equals no parent ``pk``.
+
+    The missing key values are found first, on distinct keys: the child's
+    keys are combined map-side, so a hot key costs one row per task, and
+    only keys are shuffled against the parent. Child rows are then matched
+    to the missing keys with a semi join; that set is usually small, so
+    adaptive execution broadcasts it at run time and the child is not
+    shuffled at all.
+    """
     parent_keys = parent.where(F.col(pk).isNotNull()).select(F.col(pk).alias(fk)).distinct()
-    return child.where(F.col(fk).isNotNull()).join(parent_keys, fk, "left_anti")
+    child_keys = child.where(F.col(fk).isNotNull()).select(fk).distinct()
+    missing = child_keys.join(parent_keys, fk, "left_anti")
+    return child.where(F.col(fk).isNotNull()).join(missing, fk, "left_semi")
 
 
 def check_foreign_keys(carts: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:

@@ -83,11 +83,12 @@ def user_snapshot_rows(snapshot_rows: DataFrame) -> DataFrame:
     """One raw row per (user, snapshot), null ids ignored: the greatest row
     comparing the profile columns in order, nulls lowest."""
     keyed = snapshot_rows.where(F.col("user_id").isNotNull())
-    best = latest_per_key(keyed.withColumn("_landed", F.col("landed_at")),
-                          ["user_id", "snapshot_file"], PROFILE_COLUMNS, ["_landed"])
-    landed = (keyed.groupBy("user_id", "snapshot_file")
-              .agg(F.max("landed_at").alias("landed_at")))
-    return best.drop("_landed").join(landed, ["user_id", "snapshot_file"])
+    per_snapshot = keyed.groupBy("user_id", "snapshot_file").agg(
+        F.max(F.struct(*PROFILE_COLUMNS)).alias("_best"),
+        F.max("landed_at").alias("landed_at"))
+    return per_snapshot.select("user_id", "snapshot_file",
+                               *[F.col(f"_best.{c}").alias(c) for c in PROFILE_COLUMNS],
+                               "landed_at")
 
 
 def user_snapshot_changes(snapshot_rows: DataFrame) -> DataFrame:
