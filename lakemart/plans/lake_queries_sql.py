@@ -74,3 +74,19 @@ __all__ = [
     "SILVER_USERS_UPSERT_SQL", "STREAM_LAND_ORDERS_SQL", "STREAM_ORDER_QUARANTINE_SQL",
     "STREAM_ORDER_REVENUE_SQL",
 ]
+
+# The data columns of the bronze tables (lineage columns are per run and are
+# checked on their own): bronze orders hold every non-blank message decoded,
+# bronze users every snapshot element, bronze products every crawled row.
+BRONZE_ORDER_EVENTS_DATA_SQL = "WITH " + SILVER_AND_FACT_CTE + """
+SELECT order_id, user_id, product_id, price, quantity, created_at,
+       CASE WHEN NOT is_object THEN value END AS _corrupt_record
+FROM fields WHERE value IS NOT NULL AND NOT regexp_full_match(value, '\\s*')"""
+
+BRONZE_USERS_DATA_SQL = """
+SELECT user_id, name, username, email, phone, gender, address, job, created_at
+FROM user_snapshots"""
+
+BRONZE_PRODUCTS_DATA_SQL = "WITH " + SILVER_PRODUCTS_CTE + """
+SELECT vendor, vendor_product_id, title, price, original_price, rating_average, review_count,
+       image_url FROM crawl"""
