@@ -44,6 +44,8 @@ def merge_history(spark: SparkSession, path: str, observations: DataFrame,
                   value_columns: Sequence[str], start_column: str) -> None:
     """Merge ``observations`` into the stored history at ``path``."""
     work_root(spark)
+    if observations.isEmpty():
+        return
     columns = [*key, *value_columns, "valid_from", "valid_to", CURRENT]
     if not storage.exists(spark, path):
         built = history.versions(observations, key, order_by, value_columns, start_column)

@@ -99,6 +99,8 @@ def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, key: str,
     left empty (``emptied``).
     """
     work_root(spark)
+    if incoming.isEmpty():
+        return {"affected": [], "emptied": []}
     columns = incoming.columns
     payload = [c for c in columns if c != key and c not in order_by]
     best_in = latest_per_key(incoming, [key], order_by, payload).select(*columns)

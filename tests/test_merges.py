@@ -139,3 +139,15 @@ def test_silver_reads_ignore_partition_layout(spark, tmp_path):
     rows = snapshots(spark)
     lake_queries.merge_user_snapshots(spark, lake.silver("users"), rows)
     assert layers.read_silver_users(spark, lake).columns == users.SILVER_USER_COLUMNS
+
+
+def test_empty_increments_change_nothing(spark, tmp_path):
+    path = str(tmp_path / "orders")
+    empty = spark.createDataFrame([], MESSAGE_SCHEMA)
+    assert merge_orders(spark, path, []) == {"affected": [], "emptied": []}
+    assert not os.path.exists(path)
+    merge_orders(spark, path, [msg(0, "a", 1, "2024-01-01")])
+    before = stored_orders(spark, path)
+    merge_orders(spark, path, [])
+    assert stored_orders(spark, path) == before
+    assert empty.count() == 0
