@@ -26,6 +26,7 @@ from lakemart.operators.orders import (
 )
 from lakemart.plans.upserts import clear_partitions, merge_latest
 from lakemart.sources import sinks, storage
+from lakemart.streaming.orders import with_trigger
 
 STATE_COLUMNS = [*SILVER_ORDER_COLUMNS, *TOPIC_ORDER]
 
@@ -68,7 +69,8 @@ def refresh_revenue(spark: SparkSession, lake: Lake, dates: list) -> None:
         clear_partitions(spark, path, daily, "date_key", gone)
 
 
-def revenue_order_stream(stream: DataFrame, lake: Lake) -> StreamingQuery:
+def revenue_order_stream(stream: DataFrame, lake: Lake,
+                         processing_time: str | None = None) -> StreamingQuery:
     """Run the stream, merging each batch and refreshing the dates it touched."""
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -76,10 +78,9 @@ def revenue_order_stream(stream: DataFrame, lake: Lake) -> StreamingQuery:
         dates = merge_order_messages(spark, lake, batch)
         refresh_revenue(spark, lake, dates)
 
-    return (stream.writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", lake.checkpoint("order_revenue"))
-            .trigger(availableNow=True)
-            .start())
+    writer = (stream.writeStream.foreachBatch(per_batch)
+              .option("checkpointLocation", lake.checkpoint("order_revenue")))
+    return with_trigger(writer, processing_time).start()
 
 
 def read_revenue(spark: SparkSession, lake: Lake) -> DataFrame:
