@@ -115,5 +115,7 @@ def dim_users_history(snapshot_rows: DataFrame) -> DataFrame:
     from lakemart.operators.history import versions
 
     rows = clean_users(user_snapshot_rows(snapshot_rows))
+    # A user has one row per snapshot, so the per-user sequence is short.
     return versions(rows, key=["user_id"], order_by=["landed_at", "snapshot_file"],
-                    value_columns=DIM_USER_COLUMNS[1:], start_column="landed_at")
+                    value_columns=DIM_USER_COLUMNS[1:], start_column="landed_at",
+                    bounded=True)

@@ -41,21 +41,24 @@ def _write_open(df: DataFrame, path: str) -> None:
 
 def merge_history(spark: SparkSession, path: str, observations: DataFrame,
                   key: Sequence[str], order_by: Sequence[str],
-                  value_columns: Sequence[str], start_column: str) -> None:
-    """Merge ``observations`` into the stored history at ``path``."""
+                  value_columns: Sequence[str], start_column: str,
+                  bounded: bool = False) -> None:
+    """Merge ``observations`` into the stored history at ``path``;
+    ``bounded`` as in :func:`lakemart.operators.history.versions`."""
     work_root(spark)
     if observations.isEmpty():
         return
     columns = [*key, *value_columns, "valid_from", "valid_to", CURRENT]
     if not storage.exists(spark, path):
-        built = history.versions(observations, key, order_by, value_columns, start_column)
+        built = history.versions(observations, key, order_by, value_columns, start_column,
+                                 bounded)
         built.select(*columns).write.mode("overwrite").partitionBy(CURRENT).parquet(path)
         return
     stored = _read(spark, path, columns)
     new_keys = observations.select(*key).distinct()
     touched = stored.join(new_keys, list(key), "left_semi")
     _, merged = history.merge_versions(touched, observations, key, order_by, value_columns,
-                                       start_column)
+                                       start_column, bounded)
     merged = merged.select(*columns).checkpoint()
     closed_now = merged.where(~F.col(CURRENT))
     already = stored.where(~F.col(CURRENT)).select(*key, "valid_from")
@@ -97,6 +100,8 @@ def dim_users_history(spark: SparkSession, folder: str) -> DataFrame:
     for snap in snapshots:
         part = users.clean_users(users.user_snapshot_rows(
             rows.where(F.col("snapshot_file") == snap.snapshot_file)))
+        # One row per user per snapshot: each merge sees at most two rows of
+        # a user (the open version and the new snapshot), so windows are safe.
         merge_history(spark, path, part, ["user_id"], ["landed_at", "snapshot_file"], values,
-                      "landed_at")
+                      "landed_at", bounded=True)
     return read_history(spark, path, ["user_id"], values)

@@ -42,9 +42,16 @@ PIPELINE_LINES_PER_FILE = 100_000
 
 def land_orders(spark: SparkSession, folder: str, lake: Lake,
                 lines_per_file: int = PIPELINE_LINES_PER_FILE) -> None:
-    """Land the order topic (the ``order_messages`` table as a stream)."""
+    """Land the order topic (the ``order_messages`` table as a stream).
+
+    A table file is read as few partitions, so its messages are first spread
+    round-robin over the session's shuffle partitions: landing files are
+    then written by many tasks at once. A Kafka source needs no such step;
+    its topic partitions already split the work.
+    """
     stream = order_streams.table_order_stream(spark, folder)
-    order_streams.run_to_end(order_streams.land_order_stream(stream, lake, lines_per_file))
+    spread = stream.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order_streams.run_to_end(order_streams.land_order_stream(spread, lake, lines_per_file))
 
 
 def land_users(spark: SparkSession, folder: str, lake: Lake) -> DataFrame:
