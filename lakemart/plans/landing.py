@@ -123,19 +123,26 @@ def read_landed_users(spark: SparkSession, lake: Lake, manifest: DataFrame) -> D
     return with_folder.join(keys, "_folder").select(*USER_FIELDS, "snapshot_file")
 
 
+def _unescape(folder: str, column: str) -> str:
+    """The value of a ``column=value`` folder written by ``partitionBy``."""
+    from urllib.parse import unquote
+
+    return unquote(folder[len(column) + 1:])
+
+
 def _land_by_folder(spark: SparkSession, df: DataFrame, staging: str, root: str,
                     dirs: list[str], write) -> None:
     """Write ``df`` partitioned by ``dirs`` into ``staging`` with ``write``,
     then move each finished leaf folder to ``root/<value>/<value>/`` in one
     rename, unless that folder already exists."""
     write(df.write.partitionBy(*dirs), staging)
-    leaves = (df.select(*dirs).distinct()
-              .select(F.concat_ws("/", *[F.concat(F.lit(f"{d}="), F.col(d)) for d in dirs])
-                      .alias("leaf"),
-                      F.concat_ws("/", *[F.col(d) for d in dirs]).alias("target"))
-              .collect())
-    for leaf in leaves:
-        storage.move_dir(spark, f"{staging}/{leaf.leaf}", f"{root}/{leaf.target}")
+    # The leaves are found by listing the staging folder (file metadata
+    # only), so the rows are not computed a second time.
+    outer, inner = dirs
+    for first in storage.list_dirs(spark, staging):
+        for second in storage.list_dirs(spark, f"{staging}/{first}"):
+            target = f"{root}/{_unescape(first, outer)}/{_unescape(second, inner)}"
+            storage.move_dir(spark, f"{staging}/{first}/{second}", target)
 
 
 def crawl_products_landing(spark: SparkSession, responses: DataFrame, lake: Lake

@@ -52,6 +52,13 @@ def _match(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) ->
     return left.alias("_l").join(right.alias("_r"), cond, how).select("_l.*")
 
 
+def in_values(column: F.Column, values: list) -> F.Column:
+    """``column`` is one of ``values``, a null value matching a null."""
+    present = [v for v in values if v is not None]
+    cond = column.isin(present) if present else F.lit(False)
+    return cond | column.isNull() if len(present) < len(values) else cond
+
+
 def _partition_literal(value, type_name: str) -> str:
     """SQL literal of a partition value, as a PARTITION clause takes it."""
     if value is None:
@@ -124,9 +131,11 @@ def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, key: str,
     if not affected_values:
         return {"affected": [], "emptied": []}
 
-    in_affected = _match(stored, affected, [partition], "left_semi")
+    # The affected partitions are a short list, so a static filter on the
+    # partition column lets Spark read only those folders.
+    in_affected = stored.where(in_values(F.col(partition), affected_values))
     untouched = _match(in_affected, keys, [key], "left_anti")
-    placed = _match(winners, affected, [partition], "left_semi")
+    placed = winners.where(in_values(F.col(partition), affected_values))
     rewritten = untouched.unionByName(placed).checkpoint()
     present = {row[0] for row in rewritten.select(partition).distinct().collect()}
     if present:

@@ -41,6 +41,15 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in ``folder``."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)
+                  if status.isDirectory())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move one file to ``target``, creating its parent folder."""
     fs, src = _fs(spark, source)

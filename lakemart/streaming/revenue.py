@@ -24,7 +24,7 @@ from lakemart.operators.orders import (
     fact_orders,
     silver_orders,
 )
-from lakemart.plans.upserts import clear_partitions, merge_latest
+from lakemart.plans.upserts import clear_partitions, in_values, merge_latest
 from lakemart.sources import sinks, storage
 from lakemart.streaming.orders import with_trigger
 
@@ -52,9 +52,7 @@ def refresh_revenue(spark: SparkSession, lake: Lake, dates: list) -> None:
     if not dates:
         return
     state = spark.read.parquet(order_state_path(lake))
-    wanted = spark.createDataFrame([(d,) for d in dates], "order_date date")
-    picked = state.join(wanted, state["order_date"].eqNullSafe(wanted["order_date"]),
-                        "left_semi")
+    picked = state.where(in_values(F.col("order_date"), dates))
     daily = reports.daily_revenue(fact_orders(picked.select(*SILVER_ORDER_COLUMNS)))
     daily = daily.checkpoint()
     present = {row[0] for row in daily.select("date_key").collect()}
