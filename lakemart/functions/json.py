@@ -8,7 +8,7 @@ that does not fit, so a type mismatch never discards a whole record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,7 +33,7 @@ def json_field(parsed: Column, name: str, type_name: str) -> Column:
     return F.try_variant_get(parsed, f"$.{name}", type_name)
 
 
-def with_fields_once(df, fields: dict[str, Column]):
+def with_fields_once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     """Add ``fields`` to ``df`` so that each is computed once per row.
 
     The fields are produced by a one-row generator (``inline`` of a
