@@ -106,6 +106,7 @@ def land_user_snapshots(spark: SparkSession, snapshot_rows: DataFrame, lake: Lak
         ready = f"{staging}/ready"
         _move_staged(spark, staged, ready, posixpath.basename(snap.snapshot_file))
         landed = storage.move_dir(spark, ready, snap.folder)
+        storage.remove_staging(spark, staging)
         manifest.append((snap.snapshot_file, snap.folder, snap.rows,
                          "landed" if landed else "exists"))
     return spark.createDataFrame(
@@ -143,6 +144,7 @@ def _land_by_folder(spark: SparkSession, df: DataFrame, staging: str, root: str,
         for second in storage.list_dirs(spark, f"{staging}/{first}"):
             target = f"{root}/{_unescape(first, outer)}/{_unescape(second, inner)}"
             storage.move_dir(spark, f"{staging}/{first}/{second}", target)
+    storage.remove_staging(spark, staging)
 
 
 def crawl_products_landing(spark: SparkSession, responses: DataFrame, lake: Lake

@@ -70,3 +70,11 @@ def move_dir(spark: SparkSession, source: str, target: str) -> bool:
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {target}")
     return True
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this job created in the same run, after its
+    files have been moved out. Never call it on any other path."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
