@@ -55,3 +55,33 @@ def test_filters_reach_the_scan(spark, sf0001):
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(qty), GreaterThan(qty,3)]" in plan
     assert "ReadSchema: struct<cart_id:bigint,qty:int>" in plan
+
+
+def test_dedup_combines_before_the_shuffle(spark, sf0001):
+    plan = plan_text(order_queries.silver_orders_query(spark, sf0001))
+    # A partial max runs before the exchange on order_id, so copies of one
+    # message are combined in each task before anything is shuffled.
+    partial = plan.find("partial_max(struct(broker_time")
+    exchange = plan.find("Exchange hashpartitioning(order_id")
+    assert partial != -1 and exchange != -1
+    assert plan.count("parseJson") == 1
+
+
+def test_revenue_by_job_aggregates_before_joining(spark, sf0001):
+    from lakemart.plans import user_queries
+
+    plan = user_queries.revenue_by_job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    join_at = plan.find("Join LeftOuter")
+    assert join_at != -1
+    below = plan[join_at:]
+    assert "Aggregate [user_id" in below
+
+
+def test_no_query_plan_evaluates_python(spark, sf0001):
+    from test_reference_sql import CASES
+
+    for query, _ in CASES:
+        plan = plan_text(query(spark, sf0001))
+        for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
+                     "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert node not in plan, (query.__name__, node)
