@@ -249,7 +249,7 @@ def time_slices(df: DataFrame, column: str, slices: int) -> list[DataFrame]:
     """Split ``df`` into ``slices`` consecutive ranges of ``column``.
 
     Boundaries are approximate quantiles computed by Spark; every row falls
-    in exactly one slice.
+    in exactly one slice, a row with a null time in the first.
     """
     cuts = df.select(F.unix_micros(column).alias("t")).approxQuantile(
         "t", [i / slices for i in range(1, slices)], 0.001)
@@ -262,7 +262,10 @@ def time_slices(df: DataFrame, column: str, slices: int) -> list[DataFrame]:
             cond = cond & (micros >= F.lit(int(low)))
         if high is not None:
             cond = cond & (micros < F.lit(int(high)))
-        parts.append(df.where(cond))
+        if low is None:
+            # Rows without a time go with the first slice.
+            cond = F.coalesce(cond, F.lit(True))
+        parts.append(df.where(F.coalesce(cond, F.lit(False))))
     return parts
 
 

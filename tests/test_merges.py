@@ -151,3 +151,12 @@ def test_empty_increments_change_nothing(spark, tmp_path):
     merge_orders(spark, path, [])
     assert stored_orders(spark, path) == before
     assert empty.count() == 0
+
+
+def test_time_slices_cover_every_row_once(spark):
+    rows = [(i, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=i % 50))
+            for i in range(300)] + [(1000, None)]
+    df = spark.createDataFrame(rows, "id int, t timestamp")
+    parts = lake_queries.time_slices(df, "t", 4)
+    seen = sorted(r.id for p in parts for r in p.collect())
+    assert seen == sorted(r[0] for r in rows)
