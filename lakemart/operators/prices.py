@@ -94,3 +94,14 @@ def price_vs_catalog(latest: DataFrame, silver_products: DataFrame) -> DataFrame
     return joined.select("vendor", "vendor_product_id", "polled_at",
                          F.col("price").alias("polled_price"), "listed_price",
                          (F.col("price") - F.col("listed_price")).alias("difference"))
+
+
+def price_history(landed: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """The price series of each tracked product from the landed price rows:
+    one price per (vendor, product, poll time), the largest, with the
+    product's title from silver products (matched on the id text, vendor not
+    compared; null when the product was never crawled)."""
+    per_poll = price_per_poll(landed)
+    titles = silver_products.select(F.col("product_id").alias("vendor_product_id"), "title")
+    return (per_poll.join(titles, "vendor_product_id", "left")
+            .select("vendor", "vendor_product_id", "polled_at", "price", "title"))

@@ -327,3 +327,15 @@ def silver_users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     for name in names:
         merge_user_snapshots(spark, path, rows.where(F.col("snapshot_file") == name))
     return layers.read_silver_users(spark, lake)
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the price polls, read the landed CSVs back and build each
+    tracked product's price series, titled from silver products."""
+    from lakemart.operators import prices
+
+    lake = new_lake(spark, "price_history")
+    landing.price_tracker_landing(spark, inputs.price_checks(spark, folder), lake)
+    landed = landing.read_landed_prices(spark, lake)
+    rows = products.crawl_rows(inputs.search_responses(spark, folder))
+    return prices.price_history(landed, products.silver_products(rows))

@@ -8,7 +8,7 @@ from lakemart.plans.order_queries_sql import (
     SILVER_AND_FACT_CTE,
     SILVER_ORDERS_SQL,
 )
-from lakemart.plans.price_queries_sql import PRICE_TRACKER_LANDING_SQL
+from lakemart.plans.price_queries_sql import CLASSIFIED_CHECKS_CTE, PRICE_TRACKER_LANDING_SQL
 from lakemart.plans.product_queries_sql import (
     CRAWL_PRODUCTS_LANDING_SQL,
     DIM_PRODUCTS_SQL,
@@ -90,3 +90,7 @@ FROM user_snapshots"""
 BRONZE_PRODUCTS_DATA_SQL = "WITH " + SILVER_PRODUCTS_CTE + """
 SELECT vendor, vendor_product_id, title, price, original_price, rating_average, review_count,
        image_url FROM crawl"""
+
+PRICE_HISTORY_SQL = ("WITH " + CLASSIFIED_CHECKS_CTE.strip() + "," + SILVER_PRODUCTS_CTE + """
+SELECT p.vendor, p.vendor_product_id, p.polled_at, p.price, s.title
+FROM per_poll p LEFT JOIN silver_products s ON s.product_id = p.vendor_product_id""")

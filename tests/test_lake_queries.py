@@ -40,3 +40,10 @@ def test_snapshot_files_keep_their_names(spark, sf001):
     expected = {r.name for r in spark.read.parquet(f"{sf001}/user_snapshots.parquet").select(
         F.regexp_extract("snapshot_file", r"([^/]+)$", 1).alias("name")).distinct().collect()}
     assert names == expected
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_price_history_from_landed_csv(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    assert_same(lake_queries.price_history(spark, folder), lake_queries_sql.PRICE_HISTORY_SQL,
+                folder)
