@@ -235,3 +235,19 @@ def hourly_order_profile(fact: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("quantity").cast("bigint").alias("units"),
                  money_sum("total_amount").alias("revenue")))
+
+
+def vendor_revenue(fact: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """Orders, units and revenue per vendor of each product's latest crawled
+    listing; facts whose product was never crawled, or has no product id,
+    share the null vendor. Facts are reduced to one row per product before
+    the join, so a hot product costs one row."""
+    per_product = fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"),
+                                                 F.sum("quantity").alias("_units"),
+                                                 F.sum("total_amount").alias("_revenue"))
+    vendors = silver_products.select("product_id", "vendor")
+    joined = per_product.join(vendors, "product_id", "left")
+    return (joined.groupBy("vendor")
+            .agg(F.sum("_orders").cast("bigint").alias("orders"),
+                 F.sum("_units").cast("bigint").alias("units"),
+                 money_sum("_revenue").alias("revenue")))

@@ -55,3 +55,9 @@ def facts_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Facts whose date the default calendar does not hold."""
     return calendar.facts_outside_calendar(fact_orders_query(spark, folder),
                                            calendar.dim_date(spark))
+
+
+def vendor_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per vendor of the products' latest listings."""
+    return reports.vendor_revenue(fact_orders_query(spark, folder),
+                                  silver_products_query(spark, folder))

@@ -125,3 +125,9 @@ WHERE product_id IS NOT NULL
 FACTS_OUTSIDE_CALENDAR_SQL = "WITH " + SILVER_AND_FACT_CTE + """
 SELECT order_id, date_key FROM fact
 WHERE date_key IS NOT NULL AND (date_key < DATE '2024-01-01' OR date_key > DATE '2025-12-31')"""
+
+VENDOR_REVENUE_SQL = _FACT_AND_PRODUCTS + """
+SELECT s.vendor, count(*) AS orders, CAST(sum(f.quantity) AS BIGINT) AS units,
+       CAST(sum(f.total_amount) AS DECIMAL(38,2)) AS revenue
+FROM fact f LEFT JOIN silver_products s ON s.product_id = f.product_id
+GROUP BY s.vendor"""

@@ -51,6 +51,7 @@ CASES = [
     (product_queries.top_products_by_revenue, product_queries_sql.TOP_PRODUCTS_BY_REVENUE_SQL),
     (product_queries.facts_without_product, product_queries_sql.FACTS_WITHOUT_PRODUCT_SQL),
     (product_queries.facts_outside_calendar, product_queries_sql.FACTS_OUTSIDE_CALENDAR_SQL),
+    (product_queries.vendor_revenue, product_queries_sql.VENDOR_REVENUE_SQL),
     (price_queries.price_rows_query, price_queries_sql.PRICE_TRACKER_LANDING_SQL),
     (price_queries.latest_polled_price, price_queries_sql.LATEST_POLLED_PRICE_SQL),
     (price_queries.price_changes, price_queries_sql.PRICE_CHANGES_SQL),
