@@ -24,10 +24,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql,source,path", CASES, ids=[c[0].__name__ for c in CASES])
-def test_bronze_tables(spark, sf001, query, sql, source, path):
-    bronze = query(spark, sf001)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_bronze_tables(spark, data_root, tables, query, sql, source, path):
+    folder = f"{data_root}/{tables}"
+    bronze = query(spark, folder)
     assert bronze.columns[-3:] == LINEAGE
-    assert_same(bronze.drop(*LINEAGE), sql, sf001)
+    assert_same(bronze.drop(*LINEAGE), sql, folder)
     bad = bronze.where(F.col("ingest_time").isNull() | (F.col("data_source") != source)
                        | ~F.col("source_file").rlike(path))
     assert bad.count() == 0
