@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.llm import near_duplicates, trie_bpe
+from lakemart.llm import near_duplicates, token_files, trie_bpe
 from lakemart.llm.frames import documents
+from lakemart.session import new_run_folder
 
+END_OF_DOCUMENT = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -21,3 +23,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     return trie_bpe.digests(trie_bpe.encode_and_decode(
         documents(spark, folder), trie_bpe.tokenizer_path(WORD_TOKENIZER)))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to ORC files and check them as read back."""
+    path = new_run_folder(spark, "token-files")
+    token_files.write_token_files(documents(spark, folder), path,
+                                  trie_bpe.tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT)
+    return token_files.token_checksums(token_files.read_token_files(spark, path))

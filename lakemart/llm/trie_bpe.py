@@ -23,7 +23,6 @@ import json
 import os
 import unicodedata
 from functools import lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,7 @@ from lakemart.llm.word_ids import WordIds, id_lists
 
 WORD_END = "</w>"
 MOST_PAIRS = 2_000_000
+MOST_PIECES = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -69,7 +69,8 @@ class TrieEncoder:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self._rank[model["vocab"][left], model["vocab"][right]] = (
                 rank, model["vocab"][left + right])
-        self._longest = max(len(text) for text, _ in self._text.values())
+        self._sizes = [len(self._text.get(k, (b"",))[0]) for k in range(len(self.names))]
+        self._longest = max(self._sizes)
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for name, token in self._special.items():
             self.names[token] = name
@@ -78,6 +79,7 @@ class TrieEncoder:
             spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
             .replace(r"\s", r"\p{White_Space}"))
         self._fits: dict[tuple[int, int], bool] = {}
+        self._known: dict[bytes, list[int]] = {}
 
     def _merged(self, tokens: list[int]) -> list[int]:
         """Apply merges one at a time, the first-ranked and leftmost first."""
@@ -106,27 +108,34 @@ class TrieEncoder:
 
     def _last_token(self, word: bytes, end: int, path: list[int], ends: bool) -> int:
         """The last token of ``word[:end]``, given those of shorter prefixes."""
-        tokens = self._tokens[ends]
+        find, fits = self._tokens[ends].get, self._fits.get
         for start in range(max(0, end - self._longest), end):
-            token = tokens.get(word[start:end])
-            if token is not None and self._fit(path[start], token):
-                return token
+            token = find(word[start:end])
+            if token is not None:
+                fit = fits((path[start], token))
+                if fit or fit is None and self._fit(path[start], token):
+                    return token
         raise ValueError(f"no encoding of {word[:end]!r}")
 
     def encode_pieces(self, pieces: set[bytes]) -> dict[bytes, list[int]]:
         """The ids of each distinct piece, by a depth-first walk of their trie."""
-        found, path, before = {}, [-1], b""
+        found, path, before, last, sizes = {}, [-1], b"", self._last_token, self._sizes
         for piece in sorted(pieces):
-            shared = len(commonprefix((before, piece)))
+            # ``path`` holds the states of the last piece's prefixes; keep the shared ones.
+            shared = min(len(piece) - 1, len(before))
+            while piece[:shared] != before[:shared]:
+                shared -= 1
             del path[shared + 1:]
-            for end in range(len(path), len(piece)):
-                path.append(self._last_token(piece, end, path, ends=False))
-            ids = [self._last_token(piece, len(piece), path, ends=True)]
-            end = len(piece) - len(self._text[ids[0]][0])
+            for end in range(shared + 1, len(piece)):
+                path.append(last(piece, end, path, False))
+            token = last(piece, len(piece), path, True)
+            ids, end = [token], len(piece) - sizes[token]
             while end:
-                ids.append(path[end])
-                end -= len(self._text[path[end]][0])
-            found[piece], before = ids[::-1], piece[:-1]
+                token = path[end]
+                ids.append(token)
+                end -= sizes[token]
+            ids.reverse()
+            found[piece], before = ids, piece[:-1]
         return found
 
     def _split(self, word: str) -> list[bytes]:
@@ -147,7 +156,11 @@ class TrieEncoder:
                                else self._split(part))])
             else:
                 split.append(self._split(text))
-        ids = self.encode_pieces({p for pieces in split for p in pieces if type(p) is bytes})
+        if len(self._known) >= MOST_PIECES:
+            self._known.clear()
+        ids = self._known
+        ids.update(self.encode_pieces({p for pieces in split for p in pieces
+                                       if type(p) is bytes and p not in ids}))
         return [[i for p in pieces for i in (ids[p] if type(p) is bytes else (p,))]
                 for pieces in split]
 

@@ -4,14 +4,27 @@ that each distinct word needs to be encoded only once."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from lakemart.llm.words import word_blocks
 
-WORDS_AT_ONCE = 200_000
-MOST_WORDS = 500_000
+WORDS_AT_ONCE = 1_000_000
+MOST_WORDS = 1_000_000
+
+
+class _Rows(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self) -> None:
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = row = len(self)
+        self.new.append(word)
+        return row
 
 
 class WordIds:
@@ -28,27 +41,21 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self._row: dict[bytes, int] = {}
+        self._rows = _Rows()
         self._start = self._length = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.int32)
 
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self._row) + len(words) > self._most_words:
-            self._forget()
-        new = sorted(words.difference(self._row))
-        if not new:
-            return
-        found = self._encode_words(new)
+    def _learn(self) -> None:
+        """Encode the words that were looked up for the first time."""
+        found = self._encode_words(self._rows.new)
+        self._rows.new = []
         length = np.fromiter(map(len, found), np.int64, len(found))
-        start = len(self._ids) + np.cumsum(length) - length
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(length.sum()))
-        self._row.update(zip(new, range(len(self._row), len(self._row) + len(new))))
-        self._start = np.concatenate([self._start, start])
+        self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(length) - length])
         self._length = np.concatenate([self._length, length])
-        self._ids = np.concatenate([self._ids, flat])
+        self._ids = np.concatenate([self._ids, np.fromiter(
+            chain.from_iterable(found), np.int32, int(length.sum()))])
 
-    def _look_up(self, words: list[bytes]) -> np.ndarray:
-        rows = np.fromiter(map(self._row.__getitem__, words), np.int64, len(words))
+    def _ids_of(self, rows: np.ndarray) -> np.ndarray:
         length = self._length[rows]
         before = np.cumsum(length) - length
         return self._ids[np.repeat(self._start[rows] - before, length)
@@ -57,18 +64,21 @@ class WordIds:
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The ids of each text; none for a null."""
         parts: list[list[np.ndarray]] = [[] for _ in texts]
-        waiting: list[tuple[int, list[bytes]]] = []
+        waiting: list[tuple[int, np.ndarray]] = []
         held = 0
 
         def flush() -> None:
-            self._learn(set().union(*(words for _, words in waiting)))
-            for number, words in waiting:
-                parts[number].append(self._look_up(words))
+            self._learn()
+            for number, rows in waiting:
+                parts[number].append(self._ids_of(rows))
             waiting.clear()
+            if len(self._rows) >= self._most_words:
+                self._forget()
 
         for number, text in enumerate(texts):
             for words in word_blocks(text or b""):
-                waiting.append((number, words))
+                waiting.append((number, np.fromiter(map(self._rows.__getitem__, words),
+                                                    np.int32, len(words))))
                 held += len(words)
                 if held >= WORDS_AT_ONCE:
                     flush()
