@@ -4,12 +4,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakemart.llm import near_duplicates, token_files, trie_bpe
+from lakemart.llm import mixing, near_duplicates, token_files, trie_bpe
 from lakemart.llm.frames import documents
 from lakemart.session import new_run_folder
 
 END_OF_DOCUMENT = 1
+MIX_WEIGHTS = [3, 1, 2]
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -31,3 +33,10 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(documents(spark, folder), path,
                                   trie_bpe.tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT)
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    return mixing.take_documents(documents(spark, folder), MIX_WEIGHTS).select(
+        "doc_id", "size", "source_size", "target",
+        (F.col("size") * F.col("copies")).alias("taken"))
