@@ -3,10 +3,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm import mixing, near_duplicates, token_files, trie_bpe
+from lakemart.llm import (
+    mixing,
+    near_duplicates,
+    secret_scan,
+    token_files,
+    trie_bpe,
+    winnowing,
+)
 from lakemart.llm.frames import documents
 from lakemart.session import new_run_folder
 
@@ -40,3 +47,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.take_documents(documents(spark, folder), MIX_WEIGHTS).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def _hex_hashes(hashes: str) -> Column:
+    """32-bit hashes as eight hex digits each."""
+    return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
+
+
+def winnowed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and their likeness."""
+    return winnowing.compare_with_edited(documents(spark, folder)).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        _hex_hashes("hashes").alias("fingerprint"),
+        _hex_hashes("edited_hashes").alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in each document, plain ones counted by kind."""
+    return secret_scan.find_secrets(documents(spark, folder)).select(
+        "doc_id", *(secret_scan.count_of("plain", kind).alias(f"n_{kind}")
+                    for kind in ("assign", "access", "hex")),
+        F.sha2(secret_scan.span_text("plain"), 256).alias("base_sha256"),
+        secret_scan.span_text("spans").alias("spans"))
