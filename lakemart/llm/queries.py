@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm import (
+    language_id,
     mixing,
     near_duplicates,
     secret_scan,
@@ -69,3 +70,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                     for kind in ("assign", "access", "hex")),
         F.sha2(secret_scan.span_text("plain"), 256).alias("base_sha256"),
         secret_scan.span_text("spans").alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document. A quarter of the documents, chosen by
+    their ids, is held out from learning."""
+    docs = documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = docs.withColumn("held_out", held_out)
+    model = language_id.learn(docs.where("NOT held_out"))
+    return language_id.predict_languages(docs, model, ["doc_id", "held_out"])
