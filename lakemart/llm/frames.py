@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.session import work_root
 from lakemart.sources.inputs import table_path
 
 BATCH_ROWS = 1000
+MOST_BROADCAST_ROWS = 100_000
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -30,6 +32,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """A saved table of groups, broadcast in joins if its size allows."""
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def map_batches(df: DataFrame, schema: str,
                 convert: Callable[[pa.RecordBatch], dict[str, object]]) -> DataFrame:
     """Apply ``convert`` to ``df`` in Arrow batches of at most ``BATCH_ROWS``

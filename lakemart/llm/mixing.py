@@ -20,11 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.llm.frames import saved
+from lakemart.llm.frames import broadcast_if_small, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_DOCUMENTS = 10_000
-MOST_BROADCAST_SOURCES = 100_000
 HELD_BACK = 12
 NEAR = 1e-9
 
@@ -130,9 +129,7 @@ def take_documents(docs: DataFrame, weights: list[float], share: float = 1.5, mo
     sizes = saved(docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")))
-    targets = saved(source_targets(sizes, weights, share, most))
-    if targets.count() <= MOST_BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
+    targets = broadcast_if_small(saved(source_targets(sizes, weights, share, most)))
     times = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
     rows = (sizes.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source"))
             .select("d.*", "documents", "source_size", "target", times.alias("times"))

@@ -10,6 +10,7 @@ from lakemart.llm import (
     language_id,
     mixing,
     near_duplicates,
+    quality_rules,
     secret_scan,
     token_files,
     trie_bpe,
@@ -80,3 +81,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("held_out", held_out)
     model = language_id.learn(docs.where("NOT held_out"))
     return language_id.predict_languages(docs, model, ["doc_id", "held_out"])
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality measures and whether it is kept."""
+    return quality_rules.judge_quality(documents(spark, folder))
