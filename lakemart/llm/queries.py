@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm import (
+    html_text,
     language_id,
     mixing,
     near_duplicates,
@@ -16,7 +17,7 @@ from lakemart.llm import (
     trie_bpe,
     winnowing,
 )
-from lakemart.llm.frames import documents
+from lakemart.llm.frames import documents, pages
 from lakemart.session import new_run_folder
 
 END_OF_DOCUMENT = 1
@@ -86,3 +87,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and whether it is kept."""
     return quality_rules.judge_quality(documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length in code points."""
+    return html_text.extract_text(pages(spark, folder)).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
