@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakemart.llm import (
     html_text,
     language_id,
+    line_dedup,
     mixing,
     near_duplicates,
     quality_rules,
@@ -93,3 +94,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page and its length in code points."""
     return html_text.extract_text(pages(spark, folder)).withColumn(
         "n_chars", F.length("text").cast("bigint"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without lines that repeat earlier ones."""
+    return line_dedup.dedup_lines(documents(spark, folder).select("doc_id", "text"))
