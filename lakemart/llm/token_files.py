@@ -31,27 +31,59 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-SPECIAL_START = b"<|"
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"  # Without the apostrophe of contractions.
+WORDS_AT_ONCE = 10_000
 
 
 class LibraryEncoder:
-    """Encodes words with the tokenizers library. The tokenizer must drop
-    white space and put text in lower case, as word-end tokenizers do."""
+    """Encodes words with the tokenizers library.
+
+    The tokenizer must put text in lower case, drop white space, encode runs
+    of letters and runs of punctuation apart, and end each run with a token
+    whose name ends in ``</w>``. Many runs of letters are then encoded as one
+    text and told apart by those tokens.
+    """
 
     def __init__(self, tokenizer_file: str) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        # Words that differ in case only have the same ids, except where a
-        # special token, which is matched as written, may begin.
-        plain = [w if SPECIAL_START in w else w.lower() for w in words]
-        distinct = list(dict.fromkeys(plain))
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in distinct],
-                                                    add_special_tokens=False)
-        ids = {w: e.ids for w, e in zip(distinct, encoded)}
-        return [ids[w] for w in plain]
+        names = self._tokenizer.get_vocab()
+        self._ends = np.zeros(1 + max(names.values()), bool)
+        self._ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
+
+    def _batch(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _runs_of_letters(self, runs: list[str]) -> list[np.ndarray]:
+        """The ids of each run, encoded together if they can be told apart."""
+        ids = np.array(self._batch([" ".join(runs)])[0], np.int32)
+        found = np.split(ids, np.flatnonzero(self._ends[ids])[:-1] + 1)
+        if len(found) == len(runs):
+            return found
+        # Some run isn't all letters to the tokenizer, or not in lower case.
+        return [np.array(i, np.int32) for i in self._batch(runs)]
+
+    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
+        found = []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            split, letters, rest = [], {}, {}
+            for word in words[start:start + WORDS_AT_ONCE]:
+                run = word.rstrip(PUNCTUATION)
+                text = (run.lower() if run.isascii() else run).decode()
+                tail = word[len(run):].decode()
+                if text.isalpha() and text.lower().isalpha():
+                    letters[text] = None
+                else:
+                    text, tail = word.decode(), ""
+                    rest[text] = None
+                if tail:
+                    rest[tail] = None
+                split.append((text, tail))
+            ids = dict(zip(letters, self._runs_of_letters(list(letters)))) if letters else {}
+            ids |= zip(rest, (np.array(i, np.int32) for i in self._batch(list(rest))))
+            found += [np.concatenate([ids[a], ids[b]]) if b else ids[a] for a, b in split]
+        return found
 
 
 @lru_cache(maxsize=2)

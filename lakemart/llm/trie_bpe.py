@@ -34,8 +34,8 @@ from lakemart.llm.frames import map_batches, utf8
 from lakemart.llm.word_ids import WordIds, id_lists
 
 WORD_END = "</w>"
-MOST_PAIRS = 2_000_000
-MOST_PIECES = 500_000
+MOST_PAIRS = 1_000_000
+MOST_PIECES = 300_000
 
 
 def byte_letters() -> dict[str, int]:

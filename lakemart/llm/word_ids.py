@@ -3,7 +3,7 @@ that each distinct word needs to be encoded only once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
@@ -11,8 +11,8 @@ import pyarrow as pa
 
 from lakemart.llm.words import word_blocks
 
-WORDS_AT_ONCE = 1_000_000
-MOST_WORDS = 1_000_000
+WORDS_AT_ONCE = 200_000
+MOST_WORDS = 400_000
 
 
 class _Rows(dict):
@@ -35,7 +35,7 @@ class WordIds:
     no result.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[list[int]]],
+    def __init__(self, encode_words: Callable[[list[bytes]], Sequence[Sequence[int]]],
                  most_words: int = MOST_WORDS) -> None:
         self._encode_words, self._most_words = encode_words, most_words
         self._forget()
