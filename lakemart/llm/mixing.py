@@ -130,7 +130,7 @@ def take_documents(docs: DataFrame, weights: list[float], share: float = 1.5, mo
         "doc_id", F.xxhash64("text").alias("text_hash"), "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")))
     targets = broadcast_if_small(saved(source_targets(sizes, weights, share, most)))
-    times = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    times = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rows = (sizes.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source"))
             .select("d.*", "documents", "source_size", "target", times.alias("times"))
             .withColumn("whole", F.floor(F.col("times") + NEAR))
