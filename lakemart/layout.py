@@ -35,6 +35,10 @@ class Lake:
     def raw_prices(self) -> str:
         return self._at("raw", "price_history")
 
+    def landed(self, feed: str) -> str:
+        """The ids of a feed's records that the raw zone already holds."""
+        return self._at("_landed", feed)
+
     # Layer tables.
     def bronze(self, name: str) -> str:
         return self._at("bronze", name)

@@ -9,9 +9,10 @@
 
 Spark names the files it writes, so each job writes to a fresh staging
 folder of its own, names the files there, and moves each finished folder
-into place with one rename. A landed folder is therefore whole or absent,
-and one that exists is never written again, so landing the same snapshot
-or crawl twice adds no second copy.
+into place with one rename. Stamps are whole seconds, so a folder may exist
+already; new files then join those it holds. What has landed is decided by
+snapshot file, response id or check id, so landing the same snapshot or crawl
+twice adds no second copy.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import math
 import posixpath
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,13 +34,14 @@ from lakemart.schemas import (
     USER_FIELDS,
     USER_SCHEMA,
 )
-from lakemart.sources import files, storage
+from lakemart.sources import files, sinks, storage
 
 # Microsecond timestamps in landed JSON and CSV text, with the UTC offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT,
                 "encoding": "UTF-8"}
 ROWS_PER_SNAPSHOT_FILE = 1_000_000
+MOVES_AT_ONCE = 16
 
 
 def json_array_lines(records: DataFrame, chunks: int) -> DataFrame:
@@ -58,6 +61,10 @@ def json_array_lines(records: DataFrame, chunks: int) -> DataFrame:
     return chunked.select("_chunk", line.alias("value"))
 
 
+def _part(k: int, name: str) -> str:
+    return f"part-{k:05d}-{name}"
+
+
 def _move_staged(spark: SparkSession, staged: list[str], folder: str, name: str | None) -> int:
     """Move staged files into ``folder``; one file takes ``name`` exactly,
     several take ``part-<k>-<name>``. Returns the number of files."""
@@ -67,7 +74,7 @@ def _move_staged(spark: SparkSession, staged: list[str], folder: str, name: str
         elif len(staged) == 1:
             target = f"{folder}/{name}"
         else:
-            target = f"{folder}/part-{k:05d}-{name}"
+            target = f"{folder}/{_part(k, name)}"
         storage.move(spark, path, target)
     return len(staged)
 
@@ -91,7 +98,8 @@ def land_user_snapshots(spark: SparkSession, snapshot_rows: DataFrame, lake: Lak
     of more than ``rows_per_file`` rows is split into several array files."""
     manifest = []
     for snap in snapshot_folders(snapshot_rows, lake).collect():
-        if storage.is_nonempty_dir(spark, snap.folder):
+        name = posixpath.basename(snap.snapshot_file)
+        if any(storage.exists(spark, f"{snap.folder}/{first}") for first in (name, _part(0, name))):
             manifest.append((snap.snapshot_file, snap.folder, snap.rows, "exists"))
             continue
         chunks = max(1, math.ceil(snap.rows / rows_per_file))
@@ -101,14 +109,12 @@ def land_user_snapshots(spark: SparkSession, snapshot_rows: DataFrame, lake: Lak
         json_array_lines(records, chunks).write.partitionBy("_chunk").text(staging)
         staged = [f for k in range(chunks)
                   for f in storage.list_files(spark, f"{staging}/_chunk={k}")]
-        # Name the files inside the staging folder, then move the finished
-        # folder into place in one rename: a landed folder is always whole.
+        # Name the files inside the staging folder, then move them into place together.
         ready = f"{staging}/ready"
-        _move_staged(spark, staged, ready, posixpath.basename(snap.snapshot_file))
-        landed = storage.move_dir(spark, ready, snap.folder)
+        _move_staged(spark, staged, ready, name)
+        storage.merge_dir(spark, ready, snap.folder)
         storage.remove_staging(spark, staging)
-        manifest.append((snap.snapshot_file, snap.folder, snap.rows,
-                         "landed" if landed else "exists"))
+        manifest.append((snap.snapshot_file, snap.folder, snap.rows, "landed"))
     return spark.createDataFrame(
         manifest, "snapshot_file string, folder string, rows bigint, status string")
 
@@ -116,12 +122,15 @@ def land_user_snapshots(spark: SparkSession, snapshot_rows: DataFrame, lake: Lak
 def read_landed_users(spark: SparkSession, lake: Lake, manifest: DataFrame) -> DataFrame:
     """Landed user records read back, with the snapshot each came from."""
     landed = files.scan_json_arrays(spark, lake.raw_users, USER_SCHEMA)
-    folder = F.regexp_extract(F.col("source_file"), r"^(.*)/[^/]+$", 1)
-    keys = manifest.select(F.regexp_extract("folder", r"^(?:file:)?(.*)$", 1).alias("_folder"),
-                           "snapshot_file")
-    with_folder = landed.withColumn(
-        "_folder", F.regexp_extract(folder, r"^(?:file:)?(.*)$", 1))
-    return with_folder.join(keys, "_folder").select(*USER_FIELDS, "snapshot_file")
+    # Several snapshots of one second share a folder; the file name tells them apart.
+    file = F.regexp_extract("source_file", r"^(?:file:)?(.*/)(?:part-\d{5}-)?([^/]+)$", 1)
+    name = F.regexp_extract("source_file", r"^(?:file:)?(.*/)(?:part-\d{5}-)?([^/]+)$", 2)
+    keys = manifest.select(
+        F.concat(F.regexp_extract("folder", r"^(?:file:)?(.*)$", 1), F.lit("/"),
+                 F.regexp_extract("snapshot_file", r"([^/]+)$", 1)).alias("_file"),
+        "snapshot_file")
+    return (landed.withColumn("_file", F.concat(file, name)).join(keys, "_file")
+            .select(*USER_FIELDS, "snapshot_file"))
 
 
 def _unescape(folder: str, column: str) -> str:
@@ -131,19 +140,28 @@ def _unescape(folder: str, column: str) -> str:
     return unquote(folder[len(column) + 1:])
 
 
+def _not_landed(spark: SparkSession, records: DataFrame, id_column: str, ids: str) -> DataFrame:
+    """``records`` whose id isn't in the table of landed ids."""
+    if not storage.exists(spark, ids):
+        return records
+    return records.join(spark.read.parquet(ids), id_column, "left_anti")
+
+
 def _land_by_folder(spark: SparkSession, df: DataFrame, staging: str, root: str,
                     dirs: list[str], write) -> None:
     """Write ``df`` partitioned by ``dirs`` into ``staging`` with ``write``,
-    then move each finished leaf folder to ``root/<value>/<value>/`` in one
-    rename, unless that folder already exists."""
-    write(df.write.partitionBy(*dirs), staging)
+    then move the files of each leaf folder to ``root/<value>/<value>/``. Rows
+    of a folder are written together, and in several files if they are many."""
+    write(df.hint("rebalance", *dirs).write.partitionBy(*dirs), staging)
     # The leaves are found by listing the staging folder (file metadata
     # only), so the rows are not computed a second time.
     outer, inner = dirs
-    for first in storage.list_dirs(spark, staging):
-        for second in storage.list_dirs(spark, f"{staging}/{first}"):
-            target = f"{root}/{_unescape(first, outer)}/{_unescape(second, inner)}"
-            storage.move_dir(spark, f"{staging}/{first}/{second}", target)
+    leaves = [(f"{staging}/{first}/{second}",
+               f"{root}/{_unescape(first, outer)}/{_unescape(second, inner)}")
+              for first in storage.list_dirs(spark, staging)
+              for second in storage.list_dirs(spark, f"{staging}/{first}")]
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda leaf: storage.merge_dir(spark, *leaf), leaves))
     storage.remove_staging(spark, staging)
 
 
@@ -152,12 +170,15 @@ def crawl_products_landing(spark: SparkSession, responses: DataFrame, lake: Lake
     """Land the product rows of each crawl as UTF-8 JSON Lines with nulls
     kept. Returns ``(landed rows read back, failed crawls)``; a response that
     yields no product lands nothing and is listed as failed."""
-    rows = products.crawl_rows(responses, keep=())
+    ids = lake.landed("products")
+    new = _not_landed(spark, responses, "response_id", ids)
+    rows = products.crawl_rows(new, keep=())
     dirs = rows.withColumns({"_vendor_dir": F.col("vendor"),
                              "_stamp_dir": folder_stamp(F.col("fetched_at"))})
     staging = lake.staging(f"products-{uuid.uuid4().hex}")
     _land_by_folder(spark, dirs, staging, lake.raw_products, ["_vendor_dir", "_stamp_dir"],
                     lambda w, path: w.options(**JSON_OPTIONS).json(path))
+    sinks.append_table(new.select("response_id"), ids)
     return read_landed_products(spark, lake), products.failed_crawls(responses)
 
 
@@ -169,13 +190,16 @@ def read_landed_products(spark: SparkSession, lake: Lake) -> DataFrame:
 def price_tracker_landing(spark: SparkSession, checks: DataFrame, lake: Lake) -> DataFrame:
     """Land each poll's price rows as a headed CSV per vendor and poll time;
     returns the landed rows read back. A poll with no price row lands nothing."""
-    rows = prices.price_rows(checks)
+    ids = lake.landed("price_history")
+    new = _not_landed(spark, checks, "check_id", ids)
+    rows = prices.price_rows(new)
     dirs = rows.withColumns({"_vendor_dir": F.col("vendor"),
                              "_stamp_dir": folder_stamp(F.col("timestamp"))})
     staging = lake.staging(f"prices-{uuid.uuid4().hex}")
     _land_by_folder(spark, dirs, staging, lake.raw_prices, ["_vendor_dir", "_stamp_dir"],
                     lambda w, path: (w.option("header", True)
                                      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path)))
+    sinks.append_table(new.select("check_id"), ids)
     return read_landed_prices(spark, lake)
 
 

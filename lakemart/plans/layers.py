@@ -21,6 +21,7 @@ from lakemart.layout import Lake
 from lakemart.operators import calendar, orders, products, users
 from lakemart.schemas import BRONZE_ORDER_COLUMNS, PRODUCT_SCHEMA, USER_FIELDS, USER_SCHEMA
 from lakemart.sources import files, sinks, storage
+from lakemart.streaming.orders import written_by_stream
 
 WRITTEN, SKIPPED, FAILED = "written", "skipped", "failed"
 
@@ -88,8 +89,12 @@ def _require_input(spark: SparkSession, folder: str) -> None:
 
 
 def load_bronze_orders(spark: SparkSession, lake: Lake, run_time: dt.datetime) -> int:
-    """Append every landed order line to ``bronze/order_events``."""
+    """Append every landed order line to ``bronze/order_events``. A table that
+    the incremental load writes is refused: its readers follow the stream's
+    own file list and would never see the appended rows."""
     _require_input(spark, lake.raw_orders)
+    if written_by_stream(spark, lake.bronze("order_events")):
+        raise ValueError("bronze/order_events is loaded incrementally; run that load instead")
     lines = files.scan_lines(spark, lake.raw_orders)
     if lines.isEmpty():
         raise EmptyInput(lake.raw_orders)

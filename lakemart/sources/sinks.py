@@ -32,9 +32,11 @@ def overwrite_partitioned(df: DataFrame, path: str, column: str, *order: str) ->
     holds a contiguous range of partition values and writes few files, while
     a value holding a large share of the rows is split across several tasks
     by the secondary key instead of landing in one. A null value is stored
-    in Spark's default partition and reads back as null.
+    in Spark's default partition and reads back as null. The number of ranges
+    is fixed, so that small tables are written by many tasks too.
     """
-    ranged = df.repartitionByRange(F.col(column), *[F.col(c) for c in order])
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, F.col(column), *[F.col(c) for c in order])
     (ranged.write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

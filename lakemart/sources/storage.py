@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def is_nonempty_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
@@ -72,6 +77,14 @@ def move_dir(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
+def merge_dir(spark: SparkSession, source: str, target: str) -> None:
+    """Put the files of folder ``source`` into ``target``: in one rename if
+    ``target`` is new, else file by file beside those it holds."""
+    if not move_dir(spark, source, target):
+        for path in list_files(spark, source):
+            move(spark, path, f"{target}/{path.rpartition('/')[2]}")
+
+
 def remove_staging(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this job created in the same run, after its
     files have been moved out. Never call it on any other path."""

@@ -20,3 +20,15 @@ def test_landing_then_bronze(spark, sf0001, tmp_path, capsys):
     assert main(["raw-to-bronze", "--lake", lake]) == 0
     out = capsys.readouterr().out
     assert "order_events|written|900" in out.replace(" ", "")
+
+
+def test_new_orders_stream_into_bronze_and_rows_load_into_a_store(spark, sf0001, tmp_path, capsys):
+    from lakemart.plans.operational import in_memory_store_url
+
+    lake = str(tmp_path / "lake")
+    assert main(["land-orders", "--tables", sf0001, "--lake", lake, "--lines-per-file", "500"]) == 0
+    assert main(["stream-to-bronze", "--lake", lake]) == 0
+    assert spark.read.parquet(f"{lake}/bronze/order_events").count() == 900
+    assert main(["load-store", "--tables", sf0001, "--lake", lake,
+                 "--jdbc", in_memory_store_url()]) == 0
+    assert "carts" in capsys.readouterr().out

@@ -190,3 +190,39 @@ def test_crawl_and_price_landing_layout(spark, tables_dir, tmp_path):
             assert fh.readline().strip() == "timestamp,vendor,vendor_product_id,price"
     assert not os.path.exists(os.path.join(lake.raw_prices, "kelmo"))
     assert inputs.table_path(tables_dir, "x").endswith("x.parquet")
+
+
+def test_snapshots_and_crawls_of_one_second_all_land_once(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    times = [dt.datetime(2024, 5, 1, 8, 0, 0, ms, tzinfo=dt.timezone.utc) for ms in (0, 300_000)]
+    body = '{"data": [{"id": %d, "name": "n", "price": 5}], "paging": {}}'
+    responses = spark.createDataFrame(
+        [(k, "norivo", "k", 1, at, 200, body % k) for k, at in enumerate(times)],
+        "response_id long, vendor string, keyword string, page int, fetched_at timestamp, "
+        "status int, body string")
+    for k in (0, 1, 1):
+        rows, _ = landing.crawl_products_landing(spark, responses.where(f"response_id = {k}"), lake)
+    assert rows.count() == 2
+
+    fields = ["user_id", "name", "username", "email", "phone", "gender", "address", "job",
+              "created_at"]
+    users = spark.createDataFrame(
+        [tuple([str(k)] * 9) + (f"users/{k}.json", at) for k, at in enumerate(times)],
+        ", ".join(f"{f} string" for f in fields) + ", snapshot_file string, landed_at timestamp")
+    manifest = landing.land_user_snapshots(spark, users, lake)
+    assert {r.status for r in landing.land_user_snapshots(spark, users, lake).collect()} == {"exists"}
+    back = landing.read_landed_users(spark, lake, manifest).collect()
+    assert sorted((r.user_id, r.snapshot_file) for r in back) == [
+        ("0", "users/0.json"), ("1", "users/1.json")]
+
+
+def test_order_table_may_be_a_folder_and_bronze_modes_do_not_mix(spark, sf0001, tmp_path):
+    lake, tables = Lake(str(tmp_path / "lake")), str(tmp_path / "tables")
+    (spark.read.parquet(f"{sf0001}/order_messages.parquet").limit(90).repartition(3)
+     .write.parquet(f"{tables}/order_messages.parquet"))
+    streams.run_to_end(streams.land_order_stream(
+        streams.table_order_stream(spark, tables), lake, lines_per_file=1000))
+    assert streams.read_landed_orders(spark, lake).count() == 90
+    streams.run_to_end(streams.bronze_order_stream(spark, lake))
+    with pytest.raises(layers.LayerJobError, match="incrementally"):
+        layers.raw_to_bronze(spark, lake)
