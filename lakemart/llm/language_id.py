@@ -27,7 +27,7 @@ FAMILIES = {
     "romance": ["ca", "es", "fr", "gl", "it", "pt", "ro"],
     "slavic": ["be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"],
 }
-SAMPLE_DOCUMENTS = 2000  # Most documents to learn from, over all languages.
+SAMPLE_DOCUMENTS = 1000  # Most documents to learn from, over all languages.
 EXCERPTS = 2  # Short runs of words learned from besides each whole document.
 FEATURES = 1 << 12
 BLOCK = 1 << 20
@@ -64,7 +64,7 @@ def _excerpts(text: str) -> list[str]:
 def linear_svm(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Weights of a linear support vector machine with squared hinge loss, by
     dual coordinate descent. The last feature of ``rows`` may be a constant."""
-    weights, dual = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    weights, dual = np.zeros(rows.shape[1], rows.dtype), np.zeros(len(rows))
     norms = (rows ** 2).sum(axis=1) + 0.5 / PENALTY
     order = np.random.default_rng(0)
     for _ in range(PASSES):
@@ -72,7 +72,7 @@ def linear_svm(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
             slope = signs[k] * (rows[k] @ weights) - 1 + dual[k] * 0.5 / PENALTY
             moved = max(0.0, dual[k] - slope / norms[k])
             if moved != dual[k]:
-                weights += (moved - dual[k]) * signs[k] * rows[k]
+                weights += rows.dtype.type((moved - dual[k]) * signs[k]) * rows[k]
                 dual[k] = moved
     return weights
 
@@ -151,7 +151,7 @@ def learn(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lang
     sample = map_batches(chosen, "lang string, features binary", convert).limit(
         sample_documents * (1 + EXCERPTS)).collect()
     sample.sort()
-    rows = np.array([np.frombuffer(r.features, np.float32) for r in sample], float)
+    rows = np.frombuffer(b"".join(r.features for r in sample), np.float32)
     return LanguageModel(rows.reshape(len(sample), FEATURES),
                          np.array([r.lang for r in sample], object))
 
