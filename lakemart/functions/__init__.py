@@ -4,8 +4,9 @@ expressions, so they stay in the JVM and inside whole-stage code generation."""
 from lakemart.functions.json import (
     is_json_object,
     json_field,
-    parse_json_or_null,
+    variant_field,
     with_fields_once,
+    with_parsed_json,
 )
 from lakemart.functions.times import (
     folder_stamp,
@@ -18,7 +19,8 @@ __all__ = [
     "is_json_object",
     "json_field",
     "parse_iso_timestamp",
-    "parse_json_or_null",
     "utc_date",
+    "variant_field",
     "with_fields_once",
+    "with_parsed_json",
 ]

@@ -18,9 +18,9 @@ from lakemart.functions import (
     is_json_object,
     json_field,
     parse_iso_timestamp,
-    parse_json_or_null,
     utc_date,
     with_fields_once,
+    with_parsed_json,
 )
 from lakemart.operators.dedup import latest_per_key
 
@@ -59,7 +59,7 @@ def decode_orders(df: DataFrame, text_col: str = "value") -> DataFrame:
     ``is_object`` false and null fields. Other input columns are kept.
     """
     text = F.col(text_col)
-    with_parsed = df.withColumn("_parsed", parse_json_or_null(text))
+    with_parsed = with_parsed_json(df, text)
     checked = with_fields_once(with_parsed, {"is_object": is_json_object(text, F.col("_parsed"))})
     fields = {name: F.when(F.col("is_object"), json_field(F.col("_parsed"), name, type_name))
               for name, type_name in ORDER_FIELDS}

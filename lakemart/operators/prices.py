@@ -11,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions import is_json_object, parse_json_or_null, with_fields_once
+from lakemart.functions import is_json_object, json_field, with_fields_once, with_parsed_json
 
 PRICE_ROW_COLUMNS = ["timestamp", "vendor", "vendor_product_id", "price"]
 
 
 def classify_checks(checks: DataFrame) -> DataFrame:
     """Add ``outcome`` (failed, no_price, priced) and the numeric ``price``."""
-    with_parsed = checks.withColumn("_parsed", parse_json_or_null(F.col("body")))
+    with_parsed = with_parsed_json(checks, F.col("body"))
     checked = with_fields_once(with_parsed, {
         "_is_object": is_json_object(F.col("body"), F.col("_parsed")),
-        "_price": F.try_variant_get(F.col("_parsed"), "$.price", "double"),
+        "_price": json_field(F.col("_parsed"), "price", "double"),
     })
     failed = (F.col("status").isNull() | (F.col("status") != 200) | F.col("body").isNull()
               | ~F.col("_is_object"))

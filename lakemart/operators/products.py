@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions import is_json_object, parse_json_or_null, utc_date, with_fields_once
+from lakemart.functions import (
+    is_json_object,
+    json_field,
+    utc_date,
+    variant_field,
+    with_fields_once,
+    with_parsed_json,
+)
 from lakemart.operators.dedup import latest_per_key
 
 MEASURES = ["price", "original_price", "rating_average", "review_count"]
@@ -28,10 +35,10 @@ UNKNOWN_CATEGORY = "Unknown"
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` (failed, unreadable, empty, ok) and ``_data``, the
     array of product elements of readable responses."""
-    with_parsed = responses.withColumn("_parsed", parse_json_or_null(F.col("body")))
+    with_parsed = with_parsed_json(responses, F.col("body"))
     checked = with_fields_once(with_parsed, {
         "_is_object": is_json_object(F.col("body"), F.col("_parsed")),
-        "_data": F.try_variant_get(F.col("_parsed"), "$.data", "array<variant>"),
+        "_data": json_field(F.col("_parsed"), "data", "array<variant>"),
     })
     failed = F.col("status").isNull() | (F.col("status") != 200) | F.col("body").isNull()
     outcome = (F.when(failed, F.lit("failed"))
@@ -56,7 +63,7 @@ def crawl_rows(responses: DataFrame, keep: tuple[str, ...] = ("response_id", "po
         "vendor",
         F.try_variant_get(el, "$.id", "string").alias("vendor_product_id"),
         F.try_variant_get(el, "$.name", "string").alias("title"),
-        *[F.try_variant_get(el, f"$.{m}", "double").alias(m) for m in MEASURES],
+        *[variant_field(el, f"$.{m}", "double").alias(m) for m in MEASURES],
         F.try_variant_get(el, "$.thumbnail_url", "string").alias("image_url"),
         "fetched_at",
         *keep,

@@ -21,7 +21,7 @@ increment rewrites only the buckets it touches.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,13 +97,15 @@ def clear_partitions(spark: SparkSession, path: str, schema_df: DataFrame,
 
 
 def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, key: str,
-                 order_by: Sequence[str], partition: str) -> dict[str, int]:
+                 order_by: Sequence[str], partition: str,
+                 before_write: Callable[[list], None] = lambda values: None) -> dict[str, list]:
     """Merge ``incoming`` rows into the table at ``path`` by ``key``, keeping
     per key the greatest row under ``order_by`` (then the other columns).
 
     ``incoming`` must have the stored table's columns, ``partition`` included.
     Returns the partition values it rewrote (``affected``) and those it
-    left empty (``emptied``).
+left empty (``emptied``). ``before_write`` gets the former before any
+    of them changes.
     """
     work_root(spark)
     if incoming.isEmpty():
@@ -112,8 +114,10 @@ def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, key: str,
     payload = [c for c in columns if c != key and c not in order_by]
     best_in = latest_per_key(incoming, [key], order_by, payload).select(*columns)
     if not storage.exists(spark, path):
+        best_in = best_in.checkpoint()
+        values = [row[0] for row in best_in.select(partition).distinct().collect()]
+        before_write(values)
         sinks.overwrite_partitioned(best_in, path, partition, key)
-        values = [row[0] for row in spark.read.parquet(path).select(partition).distinct().collect()]
         return {"affected": values, "emptied": []}
 
     stored = spark.read.parquet(path).select(*columns)
@@ -138,6 +142,7 @@ def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, key: str,
     placed = winners.where(in_values(F.col(partition), affected_values))
     rewritten = untouched.unionByName(placed).checkpoint()
     present = {row[0] for row in rewritten.select(partition).distinct().collect()}
+    before_write(affected_values)
     if present:
         sinks.overwrite_partitions(rewritten, path, partition)
     emptied = [v for v in affected_values if v not in present]

@@ -4,13 +4,18 @@ Each micro-batch is merged into a stored silver-orders state table (latest
 version per order id, partitioned by order date; see
 :func:`lakemart.plans.upserts.merge_latest`). Only the dates the batch
 touched, old and new, are then recomputed from that state and rewritten in
-the revenue table. Both steps are idempotent, so a batch replayed after a
-failure gives the same tables: a redelivered message changes nothing, and a
-later version of an order moves its amount to its new date.
+the revenue table. A redelivered message changes nothing, and a later version
+of an order moves its amount to its new date.
+
+The dates are stored under the batch's id before the state changes. A batch
+replayed after a stop finds the state merged already, and refreshes the dates
+that its first run stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,11 +44,12 @@ def revenue_path(lake: Lake) -> str:
     return lake.gold("daily_revenue")
 
 
-def merge_order_messages(spark: SparkSession, lake: Lake, messages: DataFrame) -> list:
+def merge_order_messages(spark: SparkSession, lake: Lake, messages: DataFrame,
+                         before_write: Callable[[list], None] = lambda dates: None) -> list:
     """Merge raw messages into the order state; returns the dates touched."""
     incoming = silver_orders(decode_orders(messages), keep_order_columns=True)
     result = merge_latest(spark, order_state_path(lake), incoming.select(*STATE_COLUMNS),
-                          "order_id", TOPIC_ORDER, "order_date")
+                          "order_id", TOPIC_ORDER, "order_date", before_write)
     return result["affected"]
 
 
@@ -67,16 +73,27 @@ def refresh_revenue(spark: SparkSession, lake: Lake, dates: list) -> None:
         clear_partitions(spark, path, daily, "date_key", gone)
 
 
+def apply_batch(lake: Lake, batch: DataFrame, epoch_id: int) -> None:
+    """Merge a batch and refresh the dates that it touched, in this run or in
+    one that stopped before its end."""
+    spark = batch.sparkSession
+    path = f"{lake.checkpoint('order_revenue_dates')}/{epoch_id}"
+
+    def store(dates: list) -> None:
+        rows = spark.createDataFrame([(d,) for d in dates], "order_date date")
+        rows.coalesce(1).write.mode("append").parquet(path)
+
+    merge_order_messages(spark, lake, batch, store)
+    if storage.exists(spark, path):
+        stored = spark.read.schema("order_date date").parquet(path).distinct()
+        refresh_revenue(spark, lake, [row[0] for row in stored.collect()])
+
+
 def revenue_order_stream(stream: DataFrame, lake: Lake,
                          processing_time: str | None = None) -> StreamingQuery:
     """Run the stream, merging each batch and refreshing the dates it touched."""
-
-    def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        dates = merge_order_messages(spark, lake, batch)
-        refresh_revenue(spark, lake, dates)
-
-    writer = (stream.writeStream.foreachBatch(per_batch)
+    writer = (stream.writeStream
+              .foreachBatch(lambda batch, epoch_id: apply_batch(lake, batch, epoch_id))
               .option("checkpointLocation", lake.checkpoint("order_revenue")))
     return with_trigger(writer, processing_time).start()
 

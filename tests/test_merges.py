@@ -7,6 +7,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakemart.layout import Lake
@@ -76,6 +77,25 @@ def test_stream_revenue_follows_corrections(spark, tmp_path):
     assert {k: float(v) for k, v in got.items()} == {dt.date(2024, 1, 2): 11.0}
 
 
+@pytest.mark.parametrize("stopped_at", ["overwrite_partitions", "refresh_revenue"])
+def test_replayed_batch_completes_revenue(spark, tmp_path, monkeypatch, stopped_at):
+    lake = Lake(str(tmp_path / "lake"))
+    first = spark.createDataFrame([msg(0, "a", 1, "2024-01-01")], MESSAGE_SCHEMA)
+    second = spark.createDataFrame([msg(1, "b", 5, "2024-01-01")], MESSAGE_SCHEMA)
+    revenue.apply_batch(lake, first, 0)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(revenue if stopped_at == "refresh_revenue" else revenue.sinks,
+                      stopped_at, stop)
+        with pytest.raises(InterruptedError):
+            revenue.apply_batch(lake, second, 1)
+    revenue.apply_batch(lake, second, 1)
+    assert [float(r.revenue) for r in revenue.read_revenue(spark, lake).collect()] == [6.0]
+
+
 SNAP_SCHEMA = ("user_id string, name string, username string, email string, phone string, "
                "gender string, address string, job string, created_at string, "
                "snapshot_file string, landed_at timestamp")

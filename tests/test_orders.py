@@ -73,6 +73,20 @@ def test_decode_non_objects_and_numeric_text(spark):
     assert (m.order_id, m.price, m.created_at) == ("m", 20.0, "2024-01-01")
 
 
+def test_decode_takes_one_object_and_plain_numbers(spark):
+    # Made-up message texts that look almost right.
+    joined = ['{"order_id":"a"}{"order_id":"b"}', '{"order_id":"a"} {"order_id":"b"}',
+              '{"order_id":"a"},{"order_id":"b"}', '{"order_id":"a"},"end",{"order_id":"b"}']
+    prices = {'"NaN"': None, '"19d"': None, "true": None, '"1e2"': 100.0, "-3": -3.0, "1.5": 1.5}
+    priced = [f'{{"order_id":"p","price":{p}}}' for p in prices]
+    repeated = '{"order_id":"first","order_id":"last"}'
+    rows = {r.value: r for r in decode_orders(
+        messages(spark, [*joined, *priced, repeated, None])).collect()}
+    assert [rows[t].is_object for t in [*joined, None]] == [False] * 5
+    assert [rows[t].price for t in priced] == list(prices.values())
+    assert (rows[repeated].is_object, rows[repeated].order_id) == (True, "last")
+
+
 def test_problems_in_rule_order(spark):
     lines = ['oops', '{"price": 1, "created_at": "2024-01-01"}',
              '{"order_id": "a", "price": "abc", "created_at": "2024-01-01"}',
