@@ -1,11 +1,12 @@
 """Secrets in texts, plain or under layers of encoding.
 
-A text is scanned as it is. Then every part of it that decodes (percent
-escapes, ``\\u`` and ``\\x`` escapes, base64, and zlib or gzip data inside
-base64) becomes a layer of its own, which is scanned and searched for further
-layers in turn. The work ends when no new layer appears; a layer seen before
-is not opened again. Each character of a layer knows the span of the original
-text that it came from, so all findings are spans of the original.
+A text is scanned as it is. Then it is scanned with its escapes decoded
+(percent, ``\\u`` and ``\\x`` escapes), and every part that is base64, also over
+several lines, or zlib or gzip data inside base64 becomes a layer of its own.
+Layers are searched for further layers in turn, until no new one appears; the
+same layer is opened once at each place. Each character of a layer knows the
+span of the original text that it came from, so all findings are spans of the
+original.
 """
 
 from __future__ import annotations
@@ -34,12 +35,15 @@ ORDER = {kind: k for k, (kind, *_) in enumerate(KINDS)}
 HINTS = {"assign": re.compile(r"(?:passw|secret|token|api_?key)", re.ASCII | re.IGNORECASE),
          "access": re.compile("AKIA"), "hex": re.compile(r"[0-9a-f]{16}")}
 
-ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|[^\s%\\])*"
-                     r"(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*")
 ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 URL_SAFE = str.maketrans("-_", "+/")
-MOST_UNPACKED = 64 << 20  # Bytes that one compressed layer may grow to.
+LINE_BREAK = re.compile(r"\r?\n[\x20\t]*")
+WRAPPED = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}+(?:{LINE_BREAK.pattern}[A-Za-z0-9+/_-]++)++={{0,2}}")
+CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x84\x86-\x9f]")
+MOST_CONTROL = 0.1
+# Decompressed data is read in blocks of so many bytes, each with the end of the one before.
+UNPACKED_BLOCK, OVERLAP = 16 << 20, 1 << 20
 
 Span = tuple[int, int]
 Finding = tuple[str, int, int]
@@ -73,73 +77,127 @@ def _unescaped(part: str) -> tuple[str, list[Span]]:
     return "".join(text), spans + [(k, k + 1) for k in range(at, len(part))]
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """``data`` decompressed if it is whole zlib or gzip data."""
+def _unpacked(data: bytes) -> Iterator[str]:
+    """The text of zlib or gzip ``data`` in overlapping blocks, as far as it
+    can be decompressed."""
     if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
-        return None
-    try:
-        return zlib.decompressobj(wbits=47).decompress(data, MOST_UNPACKED)
-    except zlib.error:
-        return None
-
-
-def _unbased(part: str) -> tuple[str, list[Span]] | None:
-    """The text that base64 ``part`` holds, and each character's span in it."""
+        return
+    end = b""
+    while data:  # Gzip data may have several members.
+        unpacker = zlib.decompressobj(wbits=47)
+        while not unpacker.eof:
+            try:
+                block = unpacker.decompress(data, UNPACKED_BLOCK)
+            except zlib.error:
+                return
+            if not block:
+                break
+            yield (end + block).decode("utf-8", "replace")
+            end, data = (end + block)[-OVERLAP:], unpacker.unconsumed_tail
+        data = unpacker.unused_data
+
+
+def _unbased(part: str) -> Iterator[tuple[str, list[Span] | None]]:
+    """The texts that base64 ``part`` holds, and each character's span in it,
+    or None if each stands for the whole part."""
     plain = part.rstrip("=").translate(URL_SAFE)
     if len(plain) % 4 == 1:
         plain = plain[:-1]
     try:
         data = base64.b64decode(plain + "=" * (-len(plain) % 4))
-        packed = _unpacked(data)
-        text = (data if packed is None else packed).decode()
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    if not all(c.isprintable() or c in "\t\n\r" for c in text):
-        return None
-    if packed is not None:
-        return text, [(0, len(part))] * len(text)
+    except binascii.Error:
+        return
+    packed = False
+    for text in _unpacked(data):
+        packed = True
+        yield text, None
+    if packed:
+        return
+    try:
+        text, width = data.decode(), lambda char: len(char.encode())
+    except UnicodeDecodeError:
+        text, width = data.decode("latin-1"), lambda char: 1
+    if len(CONTROL.findall(text)) > MOST_CONTROL * len(text):
+        return
     spans, at = [], 0
     for char in text:
-        after = at + len(char.encode())
+        after = at + width(char)
         spans.append((at // 3 * 4 + at % 3, min(-(-after * 4 // 3), len(part))))
         at = after
-    return text, spans
-
-
-def _layers(text: str) -> Iterator[tuple[int, str, list[Span]]]:
-    """Start, decoded text and character spans of each part that decodes."""
-    if "%" in text or "\\" in text:
-        for m in ESCAPED.finditer(text):
-            yield m.start(), *_unescaped(m[0])
+    yield text, spans
+
+
+def _unwrapped(part: str) -> Iterator[tuple[int, int, str, list[Span] | None]]:
+    """Layers of base64 over several lines. All lines but the first and last
+    of one are equally long."""
+    lines, at = [], 0
+    for gap in [*LINE_BREAK.finditer(part), None]:
+        lines.append((at, gap.start() if gap else len(part)))
+        at = gap.end() if gap else at
+    first = 0
+    while first < len(lines) - 1:
+        size = lines[first + 1][1] - lines[first + 1][0]
+        last = first + 1
+        while last + 1 < len(lines) and lines[last][1] - lines[last][0] == size >= (
+                lines[last + 1][1] - lines[last + 1][0]):
+            last += 1
+        # A word on a line of its own may stand before or after the data.
+        for start, end in {(a, b) for a in (first, first + 1) for b in (last - 1, last) if a < b}:
+            data = lines[start:end + 1]
+            places = [k for a, b in data for k in range(a, b)]
+            for text, spans in _unbased("".join(part[a:b] for a, b in data)):
+                yield (places[0], places[-1] + 1, text,
+                       spans and [(places[a], places[b - 1] + 1) for a, b in spans])
+        first = last
+
+
+def _layers(text: str) -> Iterator[tuple[int, int, str, list[Span] | None]]:
+    """Start, end, decoded text and character spans of each part that decodes."""
+    if ESCAPE.search(text):
+        yield 0, len(text), *_unescaped(text)
+    for m in WRAPPED.finditer(text):
+        for start, end, inner, spans in _unwrapped(m[0]):
+            yield (m.start() + start, m.start() + end, inner,
+                   spans and [(a - start, b - start) for a, b in spans])
     for m in BASE64.finditer(text):
-        found = _unbased(m[0])
-        if found:
-            yield m.start(), *found
-        elif "/" in m[0]:  # A path in front of the data shifts it.
+        for found in _unbased(m[0]):
+            yield *m.span(), *found
+        if "/" in m[0]:  # A path in front of the data shifts it.
             for part in re.finditer(r"[^/]{16,}", m[0]):
-                if found := _unbased(part[0]):
-                    yield m.start() + part.start(), *found
+                for found in _unbased(part[0]):
+                    yield m.start() + part.start(), m.start() + part.end(), *found
+
+
+def _place(origin: list[Span] | Span | None, start: int, end: int) -> Span:
+    """The span of the original text for one of a layer. ``origin`` has a span
+    for each character of the layer, or one for all; the text itself has none."""
+    if origin is None:
+        return start, end
+    return origin if isinstance(origin, tuple) else (origin[start][0], origin[end - 1][1])
 
 
 def deep_scan(text: str) -> list[Finding]:
     """Findings in ``text`` and in all its layers, as spans of ``text``. A
     finding of a layer that lies within one of the same kind is left out."""
     found = scan(text)
-    seen: set[str] = {text}
-    work: list[tuple[str, list[Span] | None]] = [(text, None)]
+    known = set(found)
+    seen: set[tuple[str, Span]] = set()
+    work: list[tuple[str, list[Span] | Span | None]] = [(text, None)]
     while work:
         outer, origin = work.pop()
-        for start, inner, spans in _layers(outer):
-            if not inner or inner in seen:
+        for start, end, inner, spans in _layers(outer):
+            place = _place(origin, start, end)
+            if not inner or (inner, place) in seen:
                 continue
-            seen.add(inner)
-            placed = [(start + a, start + b) for a, b in spans]
-            if origin is not None:
-                placed = [(origin[a][0], origin[b - 1][1]) for a, b in placed]
+            seen.add((inner, place))
+            placed = place if spans is None or isinstance(origin, tuple) else [
+                _place(origin, start + a, start + b) for a, b in spans]
             for kind, a, b in scan(inner):
-                first, last = placed[a][0], placed[b - 1][1]
-                if not any(k == kind and s <= first and last <= e for k, s, e in found):
+                first, last = _place(placed, a, b)
+                if (kind, first, last) not in known and not any(
+                        k == kind and s <= first and last <= e for k, s, e in found):
                     found.append((kind, first, last))
+                    known.add(found[-1])
             work.append((inner, placed))
     return sorted(found, key=lambda f: (f[1], ORDER[f[0]], f[2]))
 
