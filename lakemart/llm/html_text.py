@@ -5,9 +5,10 @@ every path the text length and the punctuation of its blocks are added up.
 Articles have long blocks with much punctuation; menus, notices and lists of
 links have neither. Both ratios are smoothed over the neighbouring paths of
 the page and fused, and paths that reach a share of the page's best one are
-content. Elements that are never part of an article by their own account
-(menus, forms, scripts, adverts, comments and the like) take no part.
-Where a page marks its article, the marked element decides instead.
+content. Scripts, form fields and the like take no part. A path's ratio counts
+for less inside menus, notices, adverts, comments and so on, by tag, role or
+class, and for more inside an element that the page marks as its article. A
+form or classed element that holds much of the page's text is only a wrapper.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ BLOCKS = frozenset(
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
         "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 HOLDERS = frozenset("article body div dl html main ol section table td th ul".split())
-BOILERPLATE = frozenset(
-    "aside button dialog footer form head iframe nav noscript script select style svg template "
-    "textarea".split())
+NO_TEXT = frozenset(
+    "button head iframe noscript script select style svg template textarea".split())
+NO_WRAPPER = frozenset("aside dialog footer nav".split())
+BOILERPLATE = NO_WRAPPER | {"form"}
 HINTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
     r"header|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|share|"
@@ -42,6 +44,8 @@ ARTICLE = frozenset(("article", "main"))
 HEADING = re.compile(r"h[1-6]$")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 LEAST_SHARE = 0.3
+MARKED, DOUBTFUL = 3.0, 0.05  # Weights of a path's ratio.
+WRAPPER_SHARE = 0.5  # Of the page's text outside links.
 
 
 @dataclass
@@ -49,16 +53,20 @@ class Block:
     path: str
     text: str
     own: int  # Characters outside links.
-    marked: bool  # Inside the page's article element.
+    marked: bool  # Inside an element marked as an article.
+    # Numbers of the elements around it that look like boilerplate, negative if they can't be
+    # wrappers.
+    doubtful: tuple[int, ...]
 
 
 class _Page(HTMLParser):
-    """Collects the text blocks of a page outside boilerplate elements."""
+    """Collects the text blocks of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, str, bool]] = []  # tag, path step, boilerplate
+        self._open: list[tuple[str, str, bool, int]] = []  # tag, path step, hidden, doubtful
+        self._elements = 0
         self._hidden = 0
         self._parts: list[str] = []
         self._linked = 0
@@ -67,14 +75,15 @@ class _Page(HTMLParser):
         text = " ".join("".join(self._parts).split())
         own, self._parts, self._linked = len(text) - self._linked, [], 0
         if text:
-            steps = [step for tag, step, _ in self._open if tag in BLOCKS]
+            steps = [step for tag, step, *_ in self._open if tag in BLOCKS]
             self.blocks.append(Block("/".join(steps), text, max(0, own),
-                                     any(tag in ARTICLE for tag, *_ in self._open)))
+                                     any(tag in ARTICLE for tag, *_ in self._open),
+                                     tuple(number for *_, number in self._open if number)))
 
     def _close(self, at: int) -> None:
         if any(tag in BLOCKS for tag, *_ in self._open[at:]):
             self._end_block()
-        self._hidden -= sum(hidden for *_, hidden in self._open[at:])
+        self._hidden -= sum(hidden for _, _, hidden, _ in self._open[at:])
         del self._open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -96,10 +105,13 @@ class _Page(HTMLParser):
         values = dict(attrs)
         name = f"{values.get('class') or ''} {values.get('id') or ''}".strip()
         inside = any(t in ARTICLE for t, *_ in self._open)
-        hidden = (tag in BOILERPLATE or tag == "header" and not inside
-                  or tag not in ("html", "body") and bool(name and HINTS.search(name))
-                  or values.get("role") in ROLES or "hidden" in values)
-        self._open.append((tag, f"{tag}.{name}" if name else tag, hidden))
+        hidden = tag in NO_TEXT or "hidden" in values
+        doubtful = (tag in BOILERPLATE or tag == "header" and not inside
+                    or tag not in ("html", "body") and bool(name and HINTS.search(name))
+                    or values.get("role") in ROLES)
+        self._elements += 1
+        self._open.append((tag, f"{tag}.{name}" if name else tag, hidden,
+                           doubtful * self._elements * (-1 if tag in NO_WRAPPER else 1)))
         self._hidden += hidden
 
     def handle_endtag(self, tag: str) -> None:
@@ -125,14 +137,26 @@ def _smooth(values: list[float]) -> list[float]:
     return [(a + 6 * b + c) / 8 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
-def content_paths(blocks: list[Block]) -> set[str]:
-    """Paths whose fused text and punctuation ratios reach ``LEAST_SHARE`` of
-    the best. A heading's path counts as the path of the text after it."""
-    paths = [b.path for b in blocks]
+def _weights(blocks: list[Block]) -> list[float]:
+    """How much each block's path counts, by the elements around it."""
+    held: dict[int, int] = {}
+    for block in blocks:
+        for number in block.doubtful:
+            held[number] = held.get(number, 0) + block.own
+    most = WRAPPER_SHARE * sum(b.own for b in blocks)
+    return [(MARKED if b.marked else 1.0)
+            * (DOUBTFUL if any(n < 0 or held[n] < most for n in b.doubtful) else 1.0) for b in blocks]
+
+
+def content_blocks(blocks: list[Block]) -> list[Block]:
+    """Blocks of the paths whose fused text and punctuation ratios, weighted,
+    reach ``LEAST_SHARE`` of the best. A heading counts as part of the text
+    after it."""
+    paths = list(zip((b.path for b in blocks), _weights(blocks)))
     for k in range(len(blocks) - 2, -1, -1):
-        if HEADING.match(paths[k].rpartition("/")[2].split(".")[0]):
+        if HEADING.match(blocks[k].path.rpartition("/")[2].split(".")[0]):
             paths[k] = paths[k + 1]
-    totals: dict[str, list[int]] = {}
+    totals: dict[tuple[str, float], list[int]] = {}
     for path, block in zip(paths, blocks):
         total = totals.setdefault(path, [0, 0, 0])
         total[0] += 1
@@ -140,9 +164,9 @@ def content_paths(blocks: list[Block]) -> set[str]:
         total[2] += len(PUNCTUATION.findall(block.text))
     lengths = _smooth([chars / count for count, chars, _ in totals.values()])
     marks = _smooth([(1 + found) / count for count, _, found in totals.values()])
-    fused = [(a * b) ** 0.5 for a, b in zip(lengths, marks)]
+    fused = [weight * (a * b) ** 0.5 for (_, weight), a, b in zip(totals, lengths, marks)]
     good = {path for path, value in zip(totals, fused) if value >= LEAST_SHARE * max(fused)}
-    return {block.path for path, block in zip(paths, blocks) if path in good}
+    return [block for path, block in zip(paths, blocks) if path in good]
 
 
 def main_text(html: str | None) -> str:
@@ -150,12 +174,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     blocks = page.finish()
-    if any(b.marked for b in blocks):
-        blocks = [b for b in blocks if b.marked]
-    elif blocks:
-        chosen = content_paths(blocks)
-        blocks = [b for b in blocks if b.path in chosen]
-    return "\n\n".join(b.text for b in blocks)
+    return "\n\n".join(b.text for b in (content_blocks(blocks) if blocks else []))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

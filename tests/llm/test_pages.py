@@ -22,6 +22,22 @@ def test_paths_decide_where_no_article_is_marked():
     assert "One" not in main_text(page) and "Read" not in main_text(page)
 
 
+def test_text_outside_a_marked_teaser_is_kept():
+    text = "<p>A long paragraph, with much to say; it goes on, and on, to its end.</p>" * 8
+    page = f"<div class=text>{text}</div><article><p>Read more.</p></article>"
+    assert main_text(page).count("A long paragraph") == 8
+    links = "<ul>" + "<li><a>Another story</a>" * 9 + "</ul>"
+    assert "Another" not in main_text(f"<article>{text}{links}</article>")
+
+
+def test_wrappers_with_telling_names_keep_their_text():
+    for start in ("<form>", "<div class='content has-sidebar'>"):
+        page = f"{start}<header class=entry-header><h1>A title</h1></header>{ARTICLE}"
+        assert main_text(page).startswith("A title") and "Second one" in main_text(page)
+    page = f"<article><header class=entry-header><h1>Top</h1></header>{ARTICLE}</article>"
+    assert main_text(page).startswith("Top")
+
+
 def test_each_row_gives_a_row(spark):
     rows = [(1, "u", None), (1, "u", None), (None, None, "<p>x"), (2, "v", "")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
