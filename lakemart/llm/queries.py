@@ -1,5 +1,5 @@
 """The text operators as queries ``(spark, folder) -> DataFrame`` over the
-``documents`` and ``pages`` tables of a folder."""
+``documents``, ``pages``, ``benchmark`` and ``embeddings`` tables of a folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm import (
+    decontamination,
     html_text,
     language_id,
     line_dedup,
@@ -14,16 +15,21 @@ from lakemart.llm import (
     near_duplicates,
     quality_rules,
     secret_scan,
+    token_alignment,
     token_files,
     trie_bpe,
+    vector_clusters,
     winnowing,
 )
 from lakemart.llm.frames import documents, pages
 from lakemart.session import new_run_folder
+from lakemart.sources.inputs import table_path
 
 END_OF_DOCUMENT = 1
 MIX_WEIGHTS = [3, 1, 2]
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +105,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without lines that repeat earlier ones."""
     return line_dedup.dedup_lines(documents(spark, folder).select("doc_id", "text"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the tokens of two tokenizers agree in each document."""
+    path = new_run_folder(spark, "token-alignment")
+    token_alignment.write_alignments(documents(spark, folder), path,
+                                     trie_bpe.tokenizer_path(BYTE_TOKENIZER),
+                                     trie_bpe.tokenizer_path(PIECE_TOKENIZER))
+    return token_alignment.score_documents(spark, path)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document comes from the items of a benchmark."""
+    return decontamination.report_contamination(
+        documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster and its distance to the centroid."""
+    return vector_clusters.with_inertia(*vector_clusters.cluster_vectors(
+        spark.read.parquet(table_path(folder, "embeddings"))))
