@@ -117,11 +117,12 @@ def silver_orders(decoded: DataFrame, order_by: Sequence[str] = TOPIC_ORDER,
     return out.select(*SILVER_ORDER_COLUMNS, *extra)
 
 
-def fact_orders(silver: DataFrame) -> DataFrame:
+def fact_orders(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Order fact: silver orders with ``date_key`` and exact ``total_amount``."""
     return silver.select(
         "order_id", "user_id", "product_id",
         F.col("order_date").alias("date_key"),
         "order_time", "quantity", "price",
         (F.col("price") * F.col("quantity")).alias("total_amount"),
+        *keep,
     )

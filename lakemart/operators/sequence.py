@@ -63,3 +63,38 @@ def previous_value(df: DataFrame, key: Sequence[str], order_by: Sequence[str],
              .drop("_boundary"))
     rest = local.where(F.col("_pos") > 1).withColumn(name, F.col("_local_prev"))
     return heads.unionByName(rest).drop("_value", "_local_prev", "_pos", RANGE)
+
+
+def join_latest(rows: DataFrame, at: str, events: DataFrame, event_at: str,
+                keys: Sequence[str], values: Sequence[str], following: bool = False) -> DataFrame:
+    """``rows`` with ``values`` of the latest of ``events`` at or before the
+    time ``at``, or with ``following`` of the first one at or after it.
+
+    Only events with the same ``keys`` count; a null matches nothing. Every row
+    stays once, with null values where it has no such event. Rows and events
+    are sorted together, so no row is paired with more than one event, and a
+    key with a large share of the rows is spread over many tasks.
+    """
+    # At the same time, events come before rows in the direction of the search.
+    known = events.dropna(subset=[*keys, event_at]).select(
+        *keys, F.col(event_at).alias("_at"), F.lit(2 if following else 0).alias("_kind"),
+        F.struct(*values).alias("_event"))
+    wanted = rows.select(*keys, F.col(at).alias("_at"), F.lit(1).alias("_kind"),
+                         F.struct(*rows.columns).alias("_row"))
+    order = [F.col(c).desc() if following else F.col(c).asc() for c in ("_at", "_kind")]
+    ranged = _ranged(wanted.unionByName(known, allowMissingColumns=True), keys, order)
+
+    within = Window.partitionBy(*keys, RANGE).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_found", F.last("_event", ignorenulls=True).over(within))
+    # What a range hands on: its last event of each key. One row for each key and range.
+    place = F.when(F.col("_event").isNotNull(), F.struct("_at", "_kind"))
+    last = (F.min_by if following else F.max_by)("_event", place)
+    tails = ranged.dropna(subset=list(keys)).groupBy(*keys, RANGE).agg(last.alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    before = tails.select(*keys, RANGE, F.last("_last", ignorenulls=True).over(earlier)
+                          .alias("_before")).where("_before IS NOT NULL")
+    # A row without a time comes last when searching backwards, but finds nothing.
+    found = F.when(F.col("_at").isNotNull(), F.coalesce("_found", "_before"))
+    return (local.where("_row IS NOT NULL").join(before, [*keys, RANGE], "left")
+            .select("_row.*", *(found[v].alias(v) for v in values)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lakemart.plans import (
     history_jobs,
+    insight_queries,
     lake_queries,
     operational,
     order_queries,
@@ -20,9 +21,12 @@ QUERIES = {
     "bronze_products": lake_queries.bronze_products,
     "bronze_to_silver": lake_queries.bronze_to_silver,
     "bronze_users": lake_queries.bronze_users,
+    "buyer_cohort_retention": insight_queries.buyer_cohort_retention,
     "cart_activity_by_day": store_queries.cart_activity_by_day,
+    "cart_outcomes": insight_queries.cart_outcomes,
     "check_foreign_key": store_queries.check_foreign_key,
     "check_primary_key": store_queries.check_primary_key,
+    "compact_order_files": lake_queries.compact_order_files,
     "corrupt_order_lines": lake_queries.corrupt_order_lines,
     "crawl_price_range": product_queries.crawl_price_range,
     "crawl_products_landing": lake_queries.crawl_products_landing,
@@ -33,9 +37,11 @@ QUERIES = {
     "dim_users_history": history_jobs.dim_users_history,
     "end_to_end_daily_revenue": order_queries.end_to_end_daily_revenue,
     "fact_orders": lake_queries.fact_orders,
+    "fact_orders_point_in_time": insight_queries.fact_orders_point_in_time,
     "facts_outside_calendar": product_queries.facts_outside_calendar,
     "facts_without_product": product_queries.facts_without_product,
     "facts_without_user": user_queries.facts_without_user,
+    "feed_field_report": insight_queries.feed_field_report,
     "gold_report": order_queries.gold_report,
     "hourly_order_profile": order_queries.hourly_order_profile,
     "incremental_bronze_orders": lake_queries.incremental_bronze_orders,
@@ -64,6 +70,7 @@ QUERIES = {
     "revenue_first_days": order_queries.revenue_first_days,
     "revenue_reconciliation": order_queries.revenue_reconciliation,
     "search_response_errors": product_queries.search_response_errors,
+    "silver_column_profile": insight_queries.silver_column_profile,
     "silver_orders": lake_queries.silver_orders,
     "silver_orders_upsert": lake_queries.silver_orders_upsert,
     "silver_products": lake_queries.silver_products,
@@ -81,4 +88,5 @@ QUERIES = {
     "user_order_summary": order_queries.user_order_summary,
     "user_snapshot_changes": user_queries.user_snapshot_changes,
     "vendor_revenue": product_queries.vendor_revenue,
+    "warehouse_load": lake_queries.warehouse_load,
 }

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from lakemart.layout import Lake
 from lakemart.operators import orders, products, users
 from lakemart.operators.orders import TOPIC_ORDER
-from lakemart.plans import landing, layers, upserts
+from lakemart.plans import landing, layers, upserts, warehouse
 from lakemart.plans.order_queries import corrupt_order_lines_rows, decoded_messages
 from lakemart.schemas import BRONZE_ORDER_COLUMNS, USER_FIELDS
 from lakemart.session import new_run_folder
-from lakemart.sources import files, inputs, sinks
+from lakemart.sources import compaction, files, inputs, sinks
 from lakemart.streaming import orders as order_streams
 from lakemart.streaming import revenue as revenue_stream
 
@@ -137,6 +137,34 @@ def incremental_bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
     return files.scan_table(spark, lake.bronze("order_events"), BRONZE_ORDER_COLUMNS)
 
 
+def compact_orders(spark: SparkSession, lake: Lake, target_bytes: int = compaction.TARGET_BYTES
+                   ) -> DataFrame:
+    """Merge the small files of landed and bronze orders; rows and files of
+    each table before and after."""
+    report = []
+    for name, table, kind, partition in [
+            ("order_raw", lake.raw_orders, "text", "dt"),
+            ("order_events", lake.bronze("order_events"), "parquet", None)]:
+        sizes = []
+        for step in range(2):
+            if step:
+                compaction.compact(spark, table, kind, partition, target_bytes)
+            sizes.append((compaction.read_files(spark, table, kind, partition).count(),
+                          compaction.current_files(spark, table).count()))
+        (rows_before, files_before), (rows_after, files_after) = sizes
+        report.append((name, rows_before, rows_after, files_before, files_after))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, "
+                                 "rows_after bigint, files_before bigint, files_after bigint")
+
+
+def compact_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the orders in small files, load them to bronze, and compact both."""
+    lake = new_lake(spark, "compact_order_files")
+    land_orders(spark, folder, lake, order_streams.DEFAULT_LINES_PER_FILE)
+    order_streams.run_to_end(order_streams.bronze_order_stream(spark, lake))
+    return compact_orders(spark, lake)
+
+
 # ------------------------------------------------------- silver and gold
 
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,3 +367,17 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     landed = landing.read_landed_prices(spark, lake)
     rows = products.crawl_rows(inputs.search_responses(spark, folder))
     return prices.price_history(landed, products.silver_products(rows))
+
+
+def warehouse_load(spark: SparkSession, folder: str, increments: int = 3) -> DataFrame:
+    """Load the raw tables into the warehouse in increments by time, the later
+    ones first and one of them twice; describes the stored tables."""
+    root = new_run_folder(spark, "warehouse")
+    database = "warehouse_" + root.rpartition("-")[2]
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/{database}'")
+    parts = list(zip(time_slices(inputs.order_messages(spark, folder), "broker_time", increments),
+                     time_slices(inputs.user_snapshots(spark, folder), "landed_at", increments),
+                     time_slices(inputs.search_responses(spark, folder), "fetched_at", increments)))
+    for messages, snapshots, responses in [*reversed(parts), parts[-1]]:
+        warehouse.load_increment(spark, root, database, messages, snapshots, responses)
+    return warehouse.describe(spark, database)

@@ -94,3 +94,12 @@ SELECT vendor, vendor_product_id, title, price, original_price, rating_average,
 PRICE_HISTORY_SQL = ("WITH " + CLASSIFIED_CHECKS_CTE.strip() + "," + SILVER_PRODUCTS_CTE + """
 SELECT p.vendor, p.vendor_product_id, p.polled_at, p.price, s.title
 FROM per_poll p LEFT JOIN silver_products s ON s.product_id = p.vendor_product_id""")
+
+# Rows that any number of loads in any order must leave in the warehouse.
+WAREHOUSE_LOAD_SQL = f"""
+WITH facts AS ({FACT_ORDERS_SQL})
+SELECT 'fact_orders' AS table_name, date_key, count(*) AS rows,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS total FROM facts GROUP BY date_key
+UNION ALL SELECT 'dim_date', NULL, DATE '2025-12-31' - DATE '2024-01-01' + 1, NULL
+UNION ALL SELECT 'dim_products', NULL, (SELECT count(*) FROM ({DIM_PRODUCTS_SQL})), NULL
+UNION ALL SELECT 'dim_users', NULL, (SELECT count(*) FROM ({DIM_USERS_SQL})), NULL"""

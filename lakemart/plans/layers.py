@@ -20,7 +20,7 @@ from lakemart.functions import parse_iso_timestamp
 from lakemart.layout import Lake
 from lakemart.operators import calendar, orders, products, users
 from lakemart.schemas import BRONZE_ORDER_COLUMNS, PRODUCT_SCHEMA, USER_FIELDS, USER_SCHEMA
-from lakemart.sources import files, sinks, storage
+from lakemart.sources import compaction, files, sinks, storage
 from lakemart.streaming.orders import written_by_stream
 
 WRITTEN, SKIPPED, FAILED = "written", "skipped", "failed"
@@ -153,7 +153,8 @@ def landed_stamp_time(source_file: F.Column) -> F.Column:
 def _bronze(spark: SparkSession, path: str) -> DataFrame:
     if not storage.exists(spark, path):
         raise EmptyInput(path)
-    df = spark.read.parquet(path)
+    compacted = compaction.is_compacted(spark, path)
+    df = compaction.read_files(spark, path, "parquet") if compacted else spark.read.parquet(path)
     if df.isEmpty():
         raise EmptyInput(path)
     return df
