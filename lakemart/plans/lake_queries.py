@@ -312,7 +312,7 @@ def silver_orders_upsert(spark: SparkSession, folder: str, increments: int = 4)
 PRODUCT_ORDER = ["fetched_at", "response_id", "pos"]
 
 
-def merge_products(spark: SparkSession, path: str, responses: DataFrame) -> dict:
+def merge_products(spark: SparkSession, path: str, responses: DataFrame) -> list[str]:
     """Merge the product rows of newly crawled responses into silver products."""
     rows = products.crawl_rows(responses)
     keyed = (rows.where(F.col("vendor_product_id").isNotNull())
@@ -336,7 +336,7 @@ def silver_products_upsert(spark: SparkSession, folder: str, increments: int = 3
 USER_ORDER = ["landed_at", "snapshot_file"]
 
 
-def merge_user_snapshots(spark: SparkSession, path: str, snapshot_rows: DataFrame) -> dict:
+def merge_user_snapshots(spark: SparkSession, path: str, snapshot_rows: DataFrame) -> list[str]:
     """Merge one or more user snapshots into silver users."""
     cleaned = users.clean_users(snapshot_rows)
     incoming = upserts.with_bucket(cleaned.select(*users.SILVER_USER_COLUMNS, *USER_ORDER),

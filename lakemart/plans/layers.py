@@ -20,7 +20,7 @@ from lakemart.functions import parse_iso_timestamp
 from lakemart.layout import Lake
 from lakemart.operators import calendar, orders, products, users
 from lakemart.schemas import BRONZE_ORDER_COLUMNS, PRODUCT_SCHEMA, USER_FIELDS, USER_SCHEMA
-from lakemart.sources import compaction, files, sinks, storage
+from lakemart.sources import compaction, files, sinks, storage, versions
 from lakemart.streaming.orders import written_by_stream
 
 WRITTEN, SKIPPED, FAILED = "written", "skipped", "failed"
@@ -150,11 +150,19 @@ def landed_stamp_time(source_file: F.Column) -> F.Column:
     return parse_iso_timestamp(iso)
 
 
+def read_layer(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table, whether rebuilt whole, merged into or compacted."""
+    if versions.is_versioned(spark, path):
+        return versions.read(spark, path)
+    if compaction.is_compacted(spark, path):
+        return compaction.read_files(spark, path, "parquet")
+    return spark.read.parquet(path)
+
+
 def _bronze(spark: SparkSession, path: str) -> DataFrame:
     if not storage.exists(spark, path):
         raise EmptyInput(path)
-    compacted = compaction.is_compacted(spark, path)
-    df = compaction.read_files(spark, path, "parquet") if compacted else spark.read.parquet(path)
+    df = read_layer(spark, path)
     if df.isEmpty():
         raise EmptyInput(path)
     return df
@@ -219,15 +227,15 @@ def bronze_to_silver(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def read_silver_orders(spark: SparkSession, lake: Lake) -> DataFrame:
-    return files.scan_table(spark, lake.silver("orders"), orders.SILVER_ORDER_COLUMNS)
+    return read_layer(spark, lake.silver("orders")).select(*orders.SILVER_ORDER_COLUMNS)
 
 
 def read_silver_users(spark: SparkSession, lake: Lake) -> DataFrame:
-    return files.scan_table(spark, lake.silver("users"), users.SILVER_USER_COLUMNS)
+    return read_layer(spark, lake.silver("users")).select(*users.SILVER_USER_COLUMNS)
 
 
 def read_silver_products(spark: SparkSession, lake: Lake) -> DataFrame:
-    return files.scan_table(spark, lake.silver("products"), products.SILVER_PRODUCT_COLUMNS)
+    return read_layer(spark, lake.silver("products")).select(*products.SILVER_PRODUCT_COLUMNS)
 
 
 # ------------------------------------------------------------------ gold

@@ -1,37 +1,34 @@
-"""Merge increments into stored silver tables instead of rebuilding them.
-
-A stored table keeps, beside its columns, the survivor-order columns of each
-row, so a later increment can be compared with what is stored. Merging an
-increment:
-
-1. reduces the increment to its best row per key (a map-side combined
-   aggregate);
-2. semi-joins the stored table on those keys and picks the winner per key
-   among stored and incoming rows;
-3. rewrites only the partitions where a stored row loses or a new winner
-   goes (dynamic partition overwrite), and empties partitions left with no
-   row through Spark's static partition overwrite.
-
-The result after any sequence of increments equals a full rebuild, and
-merging an increment again changes nothing. Orders are partitioned by
-``order_date``; users and products by a hash bucket of the key, so an
-increment rewrites only the buckets it touches.
+"""Merge increments into stored tables instead of rebuilding them.
+
+A stored table holds the latest version of each key (see
+:mod:`lakemart.sources.versions` for its files). A narrow index says which
+version of a key is stored and in which partition. Merging an increment
+
+1. reduces it to its best row per key (a map-side combined aggregate);
+2. looks the keys up in the index, and drops rows that the table has already
+   or has outrun;
+3. reads and rewrites the partitions where the rest go or come from;
+4. switches to the new partitions in one step.
+
+The result after any sequence of increments equals a full rebuild, and merging
+an increment again changes nothing. A stop at any point leaves the table as it
+was or as it should be. Orders are partitioned by date; users and products by a
+hash bucket of the key.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators.dedup import latest_per_key
 from lakemart.session import work_root
-from lakemart.sources import sinks, storage
+from lakemart.sources import versions
 
 DEFAULT_BUCKETS = 64
-BUCKET = "_bucket"
+BUCKET = "bucket"
 
 
 def with_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -39,112 +36,55 @@ def with_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> Data
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
 
 
-def _match(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join of ``left`` with ``right`` on ``cols``, nulls equal.
-
-    Both sides are aliased, so the join stays unambiguous when ``right`` is
-    derived from ``left``.
-    """
-    cond = None
-    for c in cols:
-        part = F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
-        cond = part if cond is None else cond & part
-    return left.alias("_l").join(right.alias("_r"), cond, how).select("_l.*")
-
-
-def in_values(column: F.Column, values: list) -> F.Column:
-    """``column`` is one of ``values``, a null value matching a null."""
-    present = [v for v in values if v is not None]
-    cond = column.isin(present) if present else F.lit(False)
-    return cond | column.isNull() if len(present) < len(values) else cond
-
-
-def _partition_literal(value, type_name: str) -> str:
-    """SQL literal of a partition value, as a PARTITION clause takes it."""
-    if value is None:
-        return "NULL"
-    if type_name == "date":
-        return f"DATE'{value.isoformat()}'"
-    if type_name in ("int", "bigint", "smallint", "tinyint"):
-        return str(int(value))
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
-
-
-def clear_partitions(spark: SparkSession, path: str, schema_df: DataFrame,
-                      partition: str, values: list) -> None:
-    """Empty the given partitions of the table at ``path``.
-
-    Uses Spark's static partition overwrite with no rows, through a
-    session-catalog table over the path that is dropped afterwards.
-    """
-    if not values:
-        return
-    table = f"lakemart_merge_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-    empty_view = f"{table}_empty"
-    data_cols = [c for c in schema_df.columns if c != partition]
-    spark.createDataFrame([], schema_df.select(*data_cols).schema).createOrReplaceTempView(empty_view)
-    ptype = dict(schema_df.dtypes)[partition]
-    try:
-        for value in values:
-            literal = _partition_literal(value, ptype)
-            spark.sql(f"INSERT OVERWRITE {table} PARTITION ({partition} = {literal}) "
-                      f"SELECT {', '.join(data_cols)} FROM {empty_view}")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.dropTempView(empty_view)
+def _changes(best: DataFrame, index: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """The rows of ``best`` that are newer than what the index has of their
+    key, with that entry as ``known``."""
+    entries = index.select(F.struct(*index.columns).alias("known"))
+    same_key = F.col("known")[key].eqNullSafe(F.col(key))
+    # Of the entries of a key, the one added last is of the stored row.
+    stored = (entries.join(best.select(key), same_key, "left_semi")
+              .groupBy(F.col(f"known.{key}").alias("_key"))
+              .agg(F.max_by("known", "known._load").alias("known")))
+    order, known = F.struct(*order_by), F.struct(*(f"known.{c}" for c in order_by))
+    newer = (F.col("known").isNull() | (order > known)
+             | ((order == known) & (F.col("_row") != F.col("known._row"))))
+    return best.join(stored, F.col("_key").eqNullSafe(F.col(key)), "left").where(newer)
 
 
 def merge_latest(spark: SparkSession, path: str, incoming: DataFrame, key: str,
-                 order_by: Sequence[str], partition: str,
-                 before_write: Callable[[list], None] = lambda values: None) -> dict[str, list]:
+                 order_by: Sequence[str], partition: str, cluster: str | None = None) -> list[str]:
     """Merge ``incoming`` rows into the table at ``path`` by ``key``, keeping
     per key the greatest row under ``order_by`` (then the other columns).
 
     ``incoming`` must have the stored table's columns, ``partition`` included.
-    Returns the partition values it rewrote (``affected``) and those it
-left empty (``emptied``). ``before_write`` gets the former before any
-    of them changes.
+    Within a partition, rows are sorted by ``cluster`` (by default the key).
+    Returns the names of the partitions it changed.
     """
     work_root(spark)
-    if incoming.isEmpty():
-        return {"affected": [], "emptied": []}
     columns = incoming.columns
     payload = [c for c in columns if c != key and c not in order_by]
-    best_in = latest_per_key(incoming, [key], order_by, payload).select(*columns)
-    if not storage.exists(spark, path):
-        best_in = best_in.checkpoint()
-        values = [row[0] for row in best_in.select(partition).distinct().collect()]
-        before_write(values)
-        sinks.overwrite_partitioned(best_in, path, partition, key)
-        return {"affected": values, "emptied": []}
-
-    stored = spark.read.parquet(path).select(*columns)
-    keys = best_in.select(key)
-    touched = _match(stored, keys, [key], "left_semi")
-    winners = latest_per_key(touched.unionByName(best_in), [key], order_by, payload
-                             ).select(*columns).checkpoint()
-    # Stored rows of touched keys that are not their key's winner, and
-    # winners not yet stored, mark the partitions to rewrite.
-    stale = _match(touched, winners, columns, "left_anti")
-    fresh = _match(winners, touched, columns, "left_anti")
-    affected = (stale.select(partition).unionByName(fresh.select(partition)).distinct()
-                .checkpoint())
-    affected_values = [row[0] for row in affected.collect()]
-    if not affected_values:
-        return {"affected": [], "emptied": []}
-
-    # The affected partitions are a short list, so a static filter on the
-    # partition column lets Spark read only those folders.
-    in_affected = stored.where(in_values(F.col(partition), affected_values))
-    untouched = _match(in_affected, keys, [key], "left_anti")
-    placed = winners.where(in_values(F.col(partition), affected_values))
-    rewritten = untouched.unionByName(placed).checkpoint()
-    present = {row[0] for row in rewritten.select(partition).distinct().collect()}
-    before_write(affected_values)
-    if present:
-        sinks.overwrite_partitions(rewritten, path, partition)
-    emptied = [v for v in affected_values if v not in present]
-    clear_partitions(spark, path, stored, partition, emptied)
-    return {"affected": affected_values, "emptied": emptied}
+    best = (latest_per_key(incoming, [key], order_by, payload).select(*columns)
+            .withColumn("_row", F.xxhash64(*payload)).checkpoint())
+    before = versions.current(spark, path)
+    index = versions.read_index(spark, path, before)
+    if index is None:
+        fresh, places = best, best.select(partition)
+    else:
+        changed = _changes(best, index, key, order_by).checkpoint()
+        fresh = changed.select(*best.columns)
+        places = fresh.select(partition).union(
+            changed.where("known IS NOT NULL").select(f"known.{partition}"))
+    touched = [r.name for r in versions.partition_names(places).collect()]
+    if not touched:
+        return []
+    rows = fresh.select(*columns)
+    stored = versions.read_partitions(spark, path, before, touched)
+    if stored is not None:
+        # A folder name alone doesn't tell the type of its value.
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in incoming.schema]
+        rows = latest_per_key(stored.select(*typed).union(rows), [key], order_by, payload)
+    added = versions.write_rows(rows, path, partition, cluster or key)
+    entry = versions.write_index(fresh.select(key, *order_by, "_row", partition,
+                                              F.lit(before.number).alias("_load")), path)
+    versions.switch(spark, path, before, touched, added, entry)
+    return touched

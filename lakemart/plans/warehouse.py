@@ -1,9 +1,8 @@
 """The warehouse: the star schema as named SQL tables, kept current by loading
 increments of the raw tables.
 
-Increments may come in any order and more than once. A small index says which
-version of each key is stored and where, so a load reads the index and the
-partitions that it changes, and nothing else of the table.
+Increments may come in any order and more than once. A load rewrites only the
+partitions that it changes.
 """
 
 from __future__ import annotations
@@ -16,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators import calendar, orders, products, users
-from lakemart.operators.dedup import latest_per_key
-from lakemart.session import work_root
+from lakemart.plans.upserts import BUCKET, merge_latest, with_bucket
 from lakemart.sources import sinks, storage, versions
 
-BUCKET, BUCKETS = "bucket", 16
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -46,48 +44,9 @@ DIM_PRODUCTS = StarTable("dim_products", products.DIM_PRODUCT_COLUMNS, "product_
 
 def merge(spark: SparkSession, root: str, table: StarTable, incoming: DataFrame) -> list[str]:
     """Merge ``incoming`` rows, which also have the table's survivor and
-    partition columns. Returns the partitions it rewrote: none for rows that
-    the table has or has outrun."""
-    work_root(spark)
-    path, columns = f"{root}/{table.name}", incoming.columns
-    payload = [c for c in columns if c != table.key and c not in table.order_by]
-    rank = [*table.order_by, "_row"]
-    best = (latest_per_key(incoming, [table.key], table.order_by, payload).select(*columns)
-            .withColumn("_row", F.xxhash64(*payload)).checkpoint())
-    before = versions.current(spark, path)
-    index = versions.read_index(spark, path, before)
-    if index is None:
-        fresh, places = best, best.select(table.partition)
-    else:
-        index = index.select(F.struct(*index.columns).alias("known"))
-        same_key = F.col("known")[table.key].eqNullSafe(F.col(table.key))
-        # Of the versions indexed for a key, the one loaded last is stored.
-        stored = (index.join(best.select(table.key), same_key, "left_semi")
-                  .groupBy(F.col(f"known.{table.key}").alias("key"))
-                  .agg(F.max_by("known", "known._load").alias("known")))
-        order, known = F.struct(*table.order_by), F.struct(*(f"known.{c}" for c in table.order_by))
-        newer = (F.col("known").isNull() | (order > known)
-                 | ((order == known) & (F.col("_row") != F.col("known._row"))))
-        changed = best.join(stored, F.col("key").eqNullSafe(F.col(table.key)), "left").where(
-            newer).checkpoint()
-        fresh = changed.select(*best.columns)
-        places = fresh.select(table.partition).union(
-            changed.where("known IS NOT NULL").select(f"known.{table.partition}"))
-    touched = [r.name for r in versions.partition_names(places).collect()]
-    if not touched:
-        return []
-    rows = fresh.select(*columns)
-    stored_rows = versions.read_partitions(spark, path, before, touched)
-    if stored_rows is not None:
-        # A folder name alone doesn't tell the type of its value.
-        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in incoming.schema]
-        rows = latest_per_key(stored_rows.select(*typed).union(rows), [table.key],
-                              table.order_by, payload)
-    added = versions.write_rows(rows, path, table.partition, table.cluster)
-    entry = versions.write_index(fresh.select(table.key, *rank, table.partition, F.lit(
-        before.number).alias("_load")), path)
-    versions.switch(spark, path, before, touched, added, entry)
-    return touched
+    partition columns; see :func:`lakemart.plans.upserts.merge_latest`."""
+    return merge_latest(spark, f"{root}/{table.name}", incoming, table.key, table.order_by,
+                        table.partition, table.cluster)
 
 
 def publish(spark: SparkSession, root: str, database: str, table: StarTable) -> None:
@@ -126,10 +85,6 @@ def publish(spark: SparkSession, root: str, database: str, table: StarTable) ->
               f"SELECT {', '.join(table.columns)} FROM {stored}")
 
 
-def _bucketed(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
-
-
 def load_increment(spark: SparkSession, root: str, database: str, messages: DataFrame | None = None,
                    snapshots: DataFrame | None = None, responses: DataFrame | None = None) -> None:
     """Load new rows of the raw tables into the warehouse under ``root`` and
@@ -144,14 +99,14 @@ def load_increment(spark: SparkSession, root: str, database: str, messages: Data
         incoming.append((FACT_ORDERS, orders.fact_orders(silver, keep=orders.TOPIC_ORDER)))
     if snapshots is not None:
         cleaned = users.clean_users(snapshots)
-        incoming.append((DIM_USERS, _bucketed(cleaned.select(
-            *users.SILVER_USER_COLUMNS, *DIM_USERS.order_by), "user_id")))
+        incoming.append((DIM_USERS, with_bucket(cleaned.select(
+            *users.SILVER_USER_COLUMNS, *DIM_USERS.order_by), "user_id", BUCKETS)))
     if responses is not None:
         rows = (products.crawl_rows(responses).where("vendor_product_id IS NOT NULL")
                 .withColumnRenamed("vendor_product_id", "product_id")
                 .withColumn("category", F.lit(products.UNKNOWN_CATEGORY)))
-        incoming.append((DIM_PRODUCTS, _bucketed(rows.select(
-            *products.SILVER_PRODUCT_COLUMNS, *DIM_PRODUCTS.order_by), "product_id")))
+        incoming.append((DIM_PRODUCTS, with_bucket(rows.select(
+            *products.SILVER_PRODUCT_COLUMNS, *DIM_PRODUCTS.order_by), "product_id", BUCKETS)))
     for table, rows in incoming:
         merge(spark, root, table, rows)
         publish(spark, root, database, table)

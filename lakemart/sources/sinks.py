@@ -42,12 +42,3 @@ def overwrite_partitioned(df: DataFrame, path: str, column: str, *order: str) ->
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(column)
      .parquet(path))
-
-
-def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy(*columns)
-     .parquet(path))

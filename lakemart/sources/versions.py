@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakemart.sources import storage
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -35,6 +36,10 @@ class Version:
     index: tuple[str, ...] = ()
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    return storage.exists(spark, f"{path}/commits")
+
+
 def current(spark: SparkSession, path: str) -> Version:
     return at(spark, path, max(map(int, storage.list_dirs(spark, f"{path}/commits")), default=0))
 
@@ -54,7 +59,13 @@ def read_partitions(spark: SparkSession, path: str, version: Version, names: lis
     folders = [f"{path}/{version.partitions[n]}" for n in names if n in version.partitions]
     if not folders:
         return None
-    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("commit")
+    # Spark lists the files of each folder in a task of its own, if allowed to.
+    tasks = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+    try:
+        return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("commit")
+    finally:
+        spark.conf.set(LISTING_TASKS, tasks)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -106,3 +117,9 @@ def partition_names(values: DataFrame) -> DataFrame:
     column = values.columns[0]
     value = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
     return values.select(F.concat(F.lit(f"{column}="), value).alias("name")).distinct()
+
+
+def changed_partitions(old: Version, new: Version) -> list[str]:
+    """The names of partitions that differ between two versions of a table."""
+    return [name for name in {**old.partitions, **new.partitions}
+            if old.partitions.get(name) != new.partitions.get(name)]

@@ -1,20 +1,19 @@
 """Daily revenue kept up to date from the order stream.
 
-Each micro-batch is merged into a stored silver-orders state table (latest
-version per order id, partitioned by order date; see
-:func:`lakemart.plans.upserts.merge_latest`). Only the dates the batch
-touched, old and new, are then recomputed from that state and rewritten in
-the revenue table. A redelivered message changes nothing, and a later version
-of an order moves its amount to its new date.
-
-The dates are stored under the batch's id before the state changes. A batch
-replayed after a stop finds the state merged already, and refreshes the dates
-that its first run stored.
+Each micro-batch is merged into a stored table of the latest version of each
+order, partitioned by order date (see :func:`lakemart.plans.upserts.merge_latest`).
+Revenue has one row a date and is stored anew for each version of that table,
+under the version's number: the dates whose partitions changed since the last
+stored revenue are computed, the others copied. A redelivered message changes
+nothing, and a later version of an order moves its amount to its new date.
+
+After a stop between the two steps, the next batch or the replay of the last one
+finds the revenue behind the orders and brings it up to date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +28,12 @@ from lakemart.operators.orders import (
     fact_orders,
     silver_orders,
 )
-from lakemart.plans.upserts import clear_partitions, in_values, merge_latest
-from lakemart.sources import sinks, storage
+from lakemart.plans.upserts import merge_latest
+from lakemart.sources import storage, versions
 from lakemart.streaming.orders import with_trigger
 
 STATE_COLUMNS = [*SILVER_ORDER_COLUMNS, *TOPIC_ORDER]
+REVENUE = "date_key date, revenue decimal(38,2)"
 
 
 def order_state_path(lake: Lake) -> str:
@@ -44,49 +44,46 @@ def revenue_path(lake: Lake) -> str:
     return lake.gold("daily_revenue")
 
 
-def merge_order_messages(spark: SparkSession, lake: Lake, messages: DataFrame,
-                         before_write: Callable[[list], None] = lambda dates: None) -> list:
-    """Merge raw messages into the order state; returns the dates touched."""
+def merge_order_messages(spark: SparkSession, lake: Lake, messages: DataFrame) -> None:
+    """Merge raw messages into the stored orders."""
     incoming = silver_orders(decode_orders(messages), keep_order_columns=True)
-    result = merge_latest(spark, order_state_path(lake), incoming.select(*STATE_COLUMNS),
-                          "order_id", TOPIC_ORDER, "order_date", before_write)
-    return result["affected"]
+    merge_latest(spark, order_state_path(lake), incoming.select(*STATE_COLUMNS), "order_id",
+                 TOPIC_ORDER, "order_date")
 
 
-def refresh_revenue(spark: SparkSession, lake: Lake, dates: list) -> None:
-    """Recompute the revenue of ``dates`` from the order state."""
-    if not dates:
-        return
-    state = spark.read.parquet(order_state_path(lake))
-    picked = state.where(in_values(F.col("order_date"), dates))
-    daily = reports.daily_revenue(fact_orders(picked.select(*SILVER_ORDER_COLUMNS)))
-    daily = daily.checkpoint()
-    present = {row[0] for row in daily.select("date_key").collect()}
+def _stored_revenue(spark: SparkSession, lake: Lake) -> tuple[int, DataFrame]:
+    """The latest stored revenue and the version of the orders it is from."""
     path = revenue_path(lake)
-    if present:
-        if storage.exists(spark, path):
-            sinks.overwrite_partitions(daily, path, "date_key")
-        else:
-            sinks.overwrite_partitioned(daily, path, "date_key")
-    gone = [d for d in dates if d not in present]
-    if gone and storage.exists(spark, path):
-        clear_partitions(spark, path, daily, "date_key", gone)
+    number = max(map(int, storage.list_dirs(spark, path)), default=0)
+    rows = spark.read.parquet(f"{path}/{number}") if number else spark.createDataFrame([], REVENUE)
+    return number, rows
 
 
-def apply_batch(lake: Lake, batch: DataFrame, epoch_id: int) -> None:
-    """Merge a batch and refresh the dates that it touched, in this run or in
-    one that stopped before its end."""
-    spark = batch.sparkSession
-    path = f"{lake.checkpoint('order_revenue_dates')}/{epoch_id}"
+def refresh_revenue(spark: SparkSession, lake: Lake) -> None:
+    """Store the revenue of the current orders, if it isn't yet."""
+    path, orders = revenue_path(lake), order_state_path(lake)
+    number, revenue = _stored_revenue(spark, lake)
+    current = versions.current(spark, orders)
+    if current.number == number:
+        return
+    changed = versions.changed_partitions(versions.at(spark, orders, number), current)
+    names = spark.createDataFrame([(name,) for name in changed], "name string")
+    same = F.concat(F.lit("order_date="), F.coalesce(F.col("date_key").cast("string"),
+                                                     F.lit(versions.NULL_PARTITION)))
+    revenue = revenue.join(names, same == F.col("name"), "left_anti")
+    rows = versions.read_partitions(spark, orders, current, changed)
+    if rows is not None:
+        typed = rows.withColumn("order_date", F.col("order_date").cast("date"))
+        revenue = revenue.union(reports.daily_revenue(fact_orders(typed)))
+    staged = f"{lake.staging('daily_revenue')}/{uuid.uuid4().hex}"
+    revenue.coalesce(1).write.parquet(staged)
+    storage.move_dir(spark, staged, f"{path}/{current.number}")
 
-    def store(dates: list) -> None:
-        rows = spark.createDataFrame([(d,) for d in dates], "order_date date")
-        rows.coalesce(1).write.mode("append").parquet(path)
 
-    merge_order_messages(spark, lake, batch, store)
-    if storage.exists(spark, path):
-        stored = spark.read.schema("order_date date").parquet(path).distinct()
-        refresh_revenue(spark, lake, [row[0] for row in stored.collect()])
+def apply_batch(lake: Lake, batch: DataFrame, epoch_id: int) -> None:
+    """Merge a batch and bring the revenue up to date."""
+    merge_order_messages(batch.sparkSession, lake, batch)
+    refresh_revenue(batch.sparkSession, lake)
 
 
 def revenue_order_stream(stream: DataFrame, lake: Lake,
@@ -99,5 +96,4 @@ def revenue_order_stream(stream: DataFrame, lake: Lake,
 
 
 def read_revenue(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.parquet(revenue_path(lake)).select(
-        "date_key", F.col("revenue").cast(reports.MONEY).alias("revenue"))
+    return _stored_revenue(spark, lake)[1]

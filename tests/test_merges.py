@@ -14,6 +14,7 @@ from lakemart.layout import Lake
 from lakemart.operators import history, users
 from lakemart.operators.orders import SILVER_ORDER_COLUMNS, TOPIC_ORDER, decode_orders, silver_orders
 from lakemart.plans import history_jobs, lake_queries, layers, upserts
+from lakemart.sources import versions
 from lakemart.streaming import revenue
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -42,7 +43,7 @@ def merge_orders(spark, path, rows):
 
 
 def stored_orders(spark, path):
-    return ordered(spark.read.parquet(path).select(*SILVER_ORDER_COLUMNS).collect())
+    return ordered(versions.read(spark, path).select(*SILVER_ORDER_COLUMNS).collect())
 
 
 def test_order_upsert_moves_dates_and_ignores_replays(spark, tmp_path):
@@ -58,10 +59,30 @@ def test_order_upsert_moves_dates_and_ignores_replays(spark, tmp_path):
     everything = spark.createDataFrame(first + second, MESSAGE_SCHEMA)
     rebuilt = ordered(silver_orders(decode_orders(everything)).collect())
     assert after == rebuilt
-    dates = {r.order_date for r in spark.read.parquet(path).collect()}
+    dates = {r.order_date for r in versions.read(spark, path).collect()}
     assert dates == {dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)}
-    empty_null = glob.glob(os.path.join(path, "order_date=__HIVE_DEFAULT_PARTITION__", "*.parquet"))
-    assert empty_null == []
+    assert set(versions.current(spark, path).partitions) == {f"order_date={d}" for d in dates}
+
+
+def test_stopped_order_upsert_changes_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "orders")
+    merge_orders(spark, path, [msg(0, "a", 1, "2024-01-01"), msg(1, "b", 2, "2024-01-01")])
+    before = stored_orders(spark, path)
+    second = [msg(3, "a", 5, "2024-01-02")]
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    for step in ("write_rows", "write_index", "switch"):
+        with monkeypatch.context() as patch:
+            patch.setattr(versions, step, stop)
+            with pytest.raises(InterruptedError):
+                merge_orders(spark, path, second)
+        assert stored_orders(spark, path) == before
+    assert sorted(merge_orders(spark, path, second)) == [
+        "order_date=2024-01-01", "order_date=2024-01-02"]
+    assert merge_orders(spark, path, second) == []
+    assert [r[0] for r in stored_orders(spark, path)] == ["a", "b"]
 
 
 def test_stream_revenue_follows_corrections(spark, tmp_path):
@@ -71,13 +92,13 @@ def test_stream_revenue_follows_corrections(spark, tmp_path):
                [msg(3, "b", 7, "2024-01-02")]]
     for rows in batches:
         batch = spark.createDataFrame(rows, MESSAGE_SCHEMA)
-        dates = revenue.merge_order_messages(spark, lake, batch)
-        revenue.refresh_revenue(spark, lake, dates)
+        revenue.merge_order_messages(spark, lake, batch)
+        revenue.refresh_revenue(spark, lake)
     got = {r.date_key: r.revenue for r in revenue.read_revenue(spark, lake).collect()}
     assert {k: float(v) for k, v in got.items()} == {dt.date(2024, 1, 2): 11.0}
 
 
-@pytest.mark.parametrize("stopped_at", ["overwrite_partitions", "refresh_revenue"])
+@pytest.mark.parametrize("stopped_at", ["switch", "refresh_revenue", "move_dir"])
 def test_replayed_batch_completes_revenue(spark, tmp_path, monkeypatch, stopped_at):
     lake = Lake(str(tmp_path / "lake"))
     first = spark.createDataFrame([msg(0, "a", 1, "2024-01-01")], MESSAGE_SCHEMA)
@@ -88,8 +109,8 @@ def test_replayed_batch_completes_revenue(spark, tmp_path, monkeypatch, stopped_
         raise InterruptedError
 
     with monkeypatch.context() as patch:
-        patch.setattr(revenue if stopped_at == "refresh_revenue" else revenue.sinks,
-                      stopped_at, stop)
+        module = {"switch": versions, "refresh_revenue": revenue, "move_dir": revenue.storage}
+        patch.setattr(module[stopped_at], stopped_at, stop)
         with pytest.raises(InterruptedError):
             revenue.apply_batch(lake, second, 1)
     revenue.apply_batch(lake, second, 1)
@@ -118,7 +139,7 @@ def test_user_upsert_out_of_order_equals_rebuild(spark, tmp_path):
     for name in ["raw/users/s3.json", "raw/users/s1.json", "raw/users/s2.json",
                  "raw/users/s3.json"]:
         lake_queries.merge_user_snapshots(spark, path, rows.where(F.col("snapshot_file") == name))
-    stored = ordered(spark.read.parquet(path).select(*users.SILVER_USER_COLUMNS).collect())
+    stored = ordered(versions.read(spark, path).select(*users.SILVER_USER_COLUMNS).collect())
     rebuilt = ordered(users.silver_users(rows).collect())
     assert stored == rebuilt
     assert [r[3] for r in stored if r[0] is None] == ["y@x"]
@@ -164,7 +185,7 @@ def test_silver_reads_ignore_partition_layout(spark, tmp_path):
 def test_empty_increments_change_nothing(spark, tmp_path):
     path = str(tmp_path / "orders")
     empty = spark.createDataFrame([], MESSAGE_SCHEMA)
-    assert merge_orders(spark, path, []) == {"affected": [], "emptied": []}
+    assert merge_orders(spark, path, []) == []
     assert not os.path.exists(path)
     merge_orders(spark, path, [msg(0, "a", 1, "2024-01-01")])
     before = stored_orders(spark, path)
