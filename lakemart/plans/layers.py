@@ -21,7 +21,7 @@ from lakemart.layout import Lake
 from lakemart.operators import calendar, orders, products, users
 from lakemart.schemas import BRONZE_ORDER_COLUMNS, PRODUCT_SCHEMA, USER_FIELDS, USER_SCHEMA
 from lakemart.sources import compaction, files, sinks, storage, versions
-from lakemart.streaming.orders import written_by_stream
+from lakemart.streaming.orders import landed_orders, written_by_stream
 
 WRITTEN, SKIPPED, FAILED = "written", "skipped", "failed"
 
@@ -70,11 +70,11 @@ def _now() -> dt.datetime:
 # ---------------------------------------------------------------- bronze
 
 def bronze_order_rows(lines: DataFrame) -> DataFrame:
-    """Landed order lines as bronze rows (lineage columns excluded)."""
+    """Landed order messages as bronze rows (without all lineage columns)."""
     decoded = orders.decode_orders(lines)
     return decoded.select(*orders.ORDER_FIELD_NAMES,
                           F.when(~F.col("is_object"), F.col("value")).alias("_corrupt_record"),
-                          "source_file")
+                          "source_file", *orders.TOPIC_ORDER)
 
 
 def _appended_rows(spark: SparkSession, path: str, run_time: dt.datetime) -> int:
@@ -95,12 +95,12 @@ def load_bronze_orders(spark: SparkSession, lake: Lake, run_time: dt.datetime) -
     _require_input(spark, lake.raw_orders)
     if written_by_stream(spark, lake.bronze("order_events")):
         raise ValueError("bronze/order_events is loaded incrementally; run that load instead")
-    lines = files.scan_lines(spark, lake.raw_orders)
+    lines = landed_orders(spark, lake).where(~orders.is_blank(F.col("value")))
     if lines.isEmpty():
         raise EmptyInput(lake.raw_orders)
     rows = add_lineage(bronze_order_rows(lines), "order_events", run_time)
     path = lake.bronze("order_events")
-    sinks.append_table(rows.select(*BRONZE_ORDER_COLUMNS), path)
+    sinks.append_table(rows.select(*BRONZE_ORDER_COLUMNS, *orders.TOPIC_ORDER), path)
     return _appended_rows(spark, path, run_time)
 
 
@@ -169,9 +169,8 @@ def _bronze(spark: SparkSession, path: str) -> DataFrame:
 
 
 def silver_orders_from_bronze(bronze: DataFrame) -> DataFrame:
-    """Silver orders from bronze: later ingests, then later files, win."""
-    decoded = bronze.withColumn("is_object", F.col("_corrupt_record").isNull())
-    return orders.silver_orders(decoded, order_by=["ingest_time", "source_file"])
+    """Silver orders from bronze: the message that the broker had last wins."""
+    return orders.silver_orders(bronze.withColumn("is_object", F.col("_corrupt_record").isNull()))
 
 
 def silver_users_from_bronze(bronze: DataFrame) -> DataFrame:

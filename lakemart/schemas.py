@@ -58,3 +58,11 @@ ORDER_MESSAGE_SCHEMA = T.StructType([
     T.StructField("broker_time", T.TimestampType()),
     T.StructField("value", T.StringType()),
 ])
+
+# A landed order message: its text, and where and when the broker had it.
+LANDED_ORDER_SCHEMA = T.StructType([
+    T.StructField("value", T.StringType()),
+    T.StructField("broker_time", T.TimestampType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+])

@@ -11,23 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemart.operators.orders import is_blank
-from lakemart.sources import storage
-
-
-def scan_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """One row per non-blank text line under ``folder``: ``value``, ``source_file``.
-
-    A folder written by a streaming file sink is read through the sink's
-    metadata log, so only committed files are seen.
-    """
-    reader = spark.read.option("pathGlobFilter", glob)
-    if not storage.exists(spark, f"{folder.rstrip('/')}/_spark_metadata"):
-        reader = reader.option("recursiveFileLookup", True)
-    lines = reader.text(folder)
-    lines = lines.select("value", F.col("_metadata.file_path").alias("source_file"))
-    return lines.where(~is_blank(F.col("value")))
-
 
 def scan_json_arrays(spark: SparkSession, folder: str, schema: StructType,
                      glob: str = "*.json") -> DataFrame:

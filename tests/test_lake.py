@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from conftest import write_table
 from lakemart.layout import Lake
-from lakemart.plans import landing, layers
+from lakemart.plans import lake_queries, landing, layers
+from lakemart.plans.order_queries_sql import SILVER_ORDERS_SQL
 from lakemart.sources import inputs
 from lakemart.streaming import orders as streams
+from oracle import assert_same
 
 MESSAGE_SCHEMA = ("kafka_partition int, kafka_offset bigint, topic string, "
                   "broker_time timestamp, value string")
@@ -34,7 +36,7 @@ def order_rows(start: int, n: int):
 
 
 def landed_line_counts(lake: Lake) -> list[int]:
-    files = glob.glob(os.path.join(lake.raw_orders, "dt=*", "*.txt"))
+    files = glob.glob(os.path.join(lake.raw_orders, "dt=*", "*.json"))
     counts = []
     for path in files:
         with open(path, encoding="utf-8") as fh:
@@ -226,3 +228,34 @@ def test_order_table_may_be_a_folder_and_bronze_modes_do_not_mix(spark, sf0001,
     streams.run_to_end(streams.bronze_order_stream(spark, lake))
     with pytest.raises(layers.LayerJobError, match="incrementally"):
         layers.raw_to_bronze(spark, lake)
+
+
+def test_messages_keep_their_text_and_order_through_the_lake(spark, tables_dir, tmp_path):
+    """Made-up messages: one with a line break and a null one; a correction that
+    the broker had first but that lies in a later file."""
+    lake = Lake(str(tmp_path / "lake"))
+
+    def message(offset, second, price):
+        return (0, offset, "order_raw", dt.datetime(2024, 1, 1, 0, 0, second, offset),
+                json.dumps({"order_id": "a", "price": price, "quantity": 1}))
+
+    rows = [message(5, 9, 7), (0, 1, "order_raw", dt.datetime(2024, 1, 1), None),
+            (0, 2, "order_raw", dt.datetime(2024, 1, 1), '{"order_id": "b",\n "price": 1}')]
+    for name, part in [("order_messages1", rows), ("order_messages2", [message(4, 9, 3)])]:
+        write_table(spark, tables_dir, name, part, MESSAGE_SCHEMA)
+        stream = streams.table_order_stream(spark, tables_dir, glob="order_messages*.parquet")
+        streams.run_to_end(streams.land_order_stream(stream, lake))
+        layers.load_bronze_orders(spark, lake, dt.datetime.now(dt.timezone.utc))
+    landed = [r.value for r in streams.read_landed_orders(spark, lake).collect()]
+    assert sorted(map(str, landed)) == sorted(str(r[4]) for r in [*rows, message(4, 9, 3)])
+    layers.build_silver_orders(spark, lake)
+    stored = {r.order_id: float(r.price) for r in layers.read_silver_orders(spark, lake).collect()}
+    assert stored == {"a": 7.0, "b": 1.0}
+
+
+def test_refreshed_lake_holds_the_orders_of_the_topic(spark, sf001, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    lake_queries.land_orders(spark, sf001, lake)
+    layers.load_bronze_orders(spark, lake, dt.datetime.now(dt.timezone.utc))
+    layers.build_silver_orders(spark, lake)
+    assert_same(layers.read_silver_orders(spark, lake), SILVER_ORDERS_SQL, sf001)

@@ -13,9 +13,9 @@ LINEAGE = ["ingest_time", "source_file", "data_source"]
 
 CASES = [
     (lake_queries.bronze_order_events, lake_queries_sql.BRONZE_ORDER_EVENTS_DATA_SQL,
-     "order_events", r"/raw/order_raw/dt=\d{4}-\d{2}-\d{2}/part-[^/]+\.txt$"),
+     "order_events", r"/raw/order_raw/dt=\d{4}-\d{2}-\d{2}/part-[^/]+\.json$"),
     (lake_queries.incremental_bronze_orders, lake_queries_sql.BRONZE_ORDER_EVENTS_DATA_SQL,
-     "order_events", r"/raw/order_raw/dt=\d{4}-\d{2}-\d{2}/part-[^/]+\.txt$"),
+     "order_events", r"/raw/order_raw/dt=\d{4}-\d{2}-\d{2}/part-[^/]+\.json$"),
     (lake_queries.bronze_users, lake_queries_sql.BRONZE_USERS_DATA_SQL,
      "users", r"/raw/users/\d{4}-\d{2}-\d{2}/\d{4}-\d{2}-\d{2}T\d{6}Z/users_master_[^/]+\.json$"),
     (lake_queries.bronze_products, lake_queries_sql.BRONZE_PRODUCTS_DATA_SQL,

@@ -71,9 +71,9 @@ def test_compaction_survives_stops_and_streams_go_on(spark, sf0001, tmp_path, mo
 
     messages.where("kafka_offset % 2 = 1").coalesce(1).write.mode("append").parquet(topic)
     land(spark, lake, topic)
-    want = Counter(r.value or "" for r in messages.collect())
+    want = Counter(r.value for r in messages.collect())
     assert lines(spark, lake) == want
-    assert sum(events(spark, lake).values()) == sum(n for v, n in want.items() if v.strip())
+    assert sum(events(spark, lake).values()) == sum(n for v, n in want.items() if v and v.strip())
     assert before[1] <= events(spark, lake)
     again = lake_queries.compact_orders(spark, lake).collect()
     assert all(r.files_after == 1 < r.files_before for r in again) and lines(spark, lake) == want
