@@ -1,16 +1,13 @@
 """Versioned dimensions kept in storage and extended by merging new rows.
 
-The stored history is partitioned by ``is_current``. Merging observations
-newer than what is stored:
-
-* closes a key's open version when its values change, and adds the new
-  versions; keys without new observations are untouched;
-* appends newly closed versions to the ``is_current=false`` partition
-  (skipping any already stored, so a replayed merge adds nothing) and never
-  rewrites a closed version;
-* rewrites only the ``is_current=true`` partition.
-
-Observations must arrive in time order (each merge newer than the last).
+A merge adds newly closed versions as files of their own and never rewrites
+closed ones. Open versions are stored anew, and one step switches to all of it
+(see :mod:`lakemart.sources.versions`), so a stopped merge changes nothing.
+
+Each open version carries the place of its key's last observation. A merge skips
+observations up to that place: those it has seen, and those that come late. So a
+replay changes nothing and versions never overlap. To take late observations
+into account, build the history anew.
 """
 
 from __future__ import annotations
@@ -23,20 +20,10 @@ from pyspark.sql import functions as F
 from lakemart.layout import Lake
 from lakemart.operators import history, products, users
 from lakemart.session import new_run_folder, work_root
-from lakemart.sources import inputs, storage
-
-CURRENT = "is_current"
+from lakemart.sources import inputs, versions
 
-
-def _read(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The stored history; the partition column reads back as text."""
-    table = spark.read.parquet(path)
-    return table.withColumn(CURRENT, F.col(CURRENT).cast("boolean")).select(*columns)
-
-
-def _write_open(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(CURRENT).parquet(path))
+CURRENT, SEEN = "is_current", "_seen"
+OPEN = f"{CURRENT}=true"
 
 
 def merge_history(spark: SparkSession, path: str, observations: DataFrame,
@@ -46,32 +33,40 @@ def merge_history(spark: SparkSession, path: str, observations: DataFrame,
     """Merge ``observations`` into the stored history at ``path``;
     ``bounded`` as in :func:`lakemart.operators.history.versions`."""
     work_root(spark)
+    place = F.struct(*order_by)
+    before = versions.current(spark, path)
+    kept = None
+    if before.partitions:
+        current = versions.read_partitions(spark, path, before, [OPEN]).drop(CURRENT)
+        marks = current.select(*key, SEEN)
+        observations = (observations.join(marks, list(key), "left")
+                        .where(F.col(SEEN).isNull() | (place > F.col(SEEN))).drop(SEEN).checkpoint())
     if observations.isEmpty():
         return
-    columns = [*key, *value_columns, "valid_from", "valid_to", CURRENT]
-    if not storage.exists(spark, path):
-        built = history.versions(observations, key, order_by, value_columns, start_column,
-                                 bounded)
-        built.select(*columns).write.mode("overwrite").partitionBy(CURRENT).parquet(path)
-        return
-    stored = _read(spark, path, columns)
-    new_keys = observations.select(*key).distinct()
-    touched = stored.join(new_keys, list(key), "left_semi")
-    _, merged = history.merge_versions(touched, observations, key, order_by, value_columns,
-                                       start_column, bounded)
-    merged = merged.select(*columns).checkpoint()
-    closed_now = merged.where(~F.col(CURRENT))
-    already = stored.where(~F.col(CURRENT)).select(*key, "valid_from")
-    to_append = closed_now.join(already, [*key, "valid_from"], "left_anti")
-    open_kept = (stored.where(F.col(CURRENT)).join(new_keys, list(key), "left_anti"))
-    open_new = merged.where(F.col(CURRENT))
-    to_append.write.mode("append").partitionBy(CURRENT).parquet(path)
-    _write_open(open_kept.unionByName(open_new).checkpoint(), path)
+    if before.partitions:
+        new_keys = observations.select(*key).distinct()
+        kept = current.join(new_keys, list(key), "left_anti")
+        touched = current.join(new_keys, list(key), "left_semi").withColumn(CURRENT, F.lit(True))
+        _, merged = history.merge_versions(touched, observations, key, order_by, value_columns,
+                                           start_column, bounded)
+    else:
+        merged = history.versions(observations, key, order_by, value_columns, start_column, bounded)
+    last = observations.groupBy(*key).agg(F.max(place).alias(SEEN))
+    rows = merged.join(last, list(key))
+    if kept is not None:
+        rows = rows.unionByName(kept.withColumn(CURRENT, F.lit(True)))
+    added = versions.write_rows(rows, path, CURRENT)
+    # Closed versions add to those of earlier merges.
+    named = {name if name == OPEN else folder: folder for name, folder in added.items()}
+    versions.switch(spark, path, before, [OPEN], named)
 
 
 def read_history(spark: SparkSession, path: str, key: Sequence[str],
                  value_columns: Sequence[str]) -> DataFrame:
-    return _read(spark, path, [*key, *value_columns, "valid_from", "valid_to", CURRENT])
+    """The stored history; the partition column reads back as text."""
+    table = versions.read(spark, path)
+    return table.withColumn(CURRENT, F.col(CURRENT).cast("boolean")).select(
+        *key, *value_columns, "valid_from", "valid_to", CURRENT)
 
 
 def dim_products_history(spark: SparkSession, folder: str, increments: int = 3) -> DataFrame:

@@ -3,8 +3,8 @@
 A table folder holds
 
 - ``data/<commit>/<partition>=<value>/``: rows, in folders that never change;
-- ``index/<commit>/``: for each row of a commit, its key, the columns that
-  decide between versions of a key, and its partition;
+- ``index/<commit>/``: for tables with one row per key, each added row's key,
+  the columns that decide between versions of a key, and its partition;
 - ``commits/<number>/``: the list of all folders that make up the table.
 
 A commit writes its folders first. Moving the finished list into place then
@@ -79,16 +79,19 @@ def read_index(spark: SparkSession, path: str, version: Version) -> DataFrame |
     return spark.read.parquet(*(f"{path}/{folder}" for folder in version.index))
 
 
-def write_rows(rows: DataFrame, path: str, partition: str, cluster: str) -> dict[str, str]:
+def write_rows(rows: DataFrame, path: str, partition: str, cluster: str | None = None
+               ) -> dict[str, str]:
     """Write ``rows`` to new folders, which no version has yet; returns them.
 
-    Files of a partition hold separate ranges of ``cluster``, sorted, so that a
-    reader who filters by it skips most of them.
+    With ``cluster``, files of a partition hold separate ranges of that column,
+    sorted, so that a reader who filters by it skips most of them.
     """
     spark, folder = rows.sparkSession, f"data/commit={uuid.uuid4().hex}"
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(ranges, partition, cluster).sortWithinPartitions(partition, cluster)
-     .write.partitionBy(partition).parquet(f"{path}/{folder}"))
+    if cluster:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(ranges, partition, cluster).sortWithinPartitions(
+            partition, cluster)
+    rows.write.partitionBy(partition).parquet(f"{path}/{folder}")
     return {name: f"{folder}/{name}" for name in storage.list_dirs(spark, f"{path}/{folder}")}
 
 
@@ -99,11 +102,11 @@ def write_index(index: DataFrame, path: str) -> str:
 
 
 def switch(spark: SparkSession, path: str, before: Version, replaced: list[str],
-           added: dict[str, str], index: str) -> Version:
+           added: dict[str, str], index: str | None = None) -> Version:
     """Make a new version of ``before``: without the partitions ``replaced``,
     with those ``added``. Fails if another commit came first."""
     kept = {name: f for name, f in before.partitions.items() if name not in replaced}
-    after = Version(before.number + 1, kept | added, (*before.index, index))
+    after = Version(before.number + 1, kept | added, (*before.index, index) if index else before.index)
     rows = [*after.partitions.items(), *((None, folder) for folder in after.index)]
     staged = f"{path}/_staging/{uuid.uuid4().hex}"
     spark.createDataFrame(rows, "name string, folder string").coalesce(1).write.parquet(staged)

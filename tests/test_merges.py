@@ -154,7 +154,9 @@ def test_history_merge_equals_full_build_and_keeps_closed_files(spark, tmp_path)
         part = users.clean_users(users.user_snapshot_rows(rows.where(F.col("snapshot_file") == name)))
         history_jobs.merge_history(spark, path, part, ["user_id"], ["landed_at", "snapshot_file"],
                                    values, "landed_at")
-        now = set(glob.glob(os.path.join(path, "is_current=false", "*.parquet")))
+        folders = versions.current(spark, path).partitions.values()
+        now = {f for folder in folders if folder.endswith("is_current=false")
+               for f in glob.glob(os.path.join(path, folder, "*.parquet"))}
         assert closed_files <= now
         closed_files = now
     merged = ordered(history_jobs.read_history(spark, path, ["user_id"], values).collect())
@@ -165,6 +167,38 @@ def test_history_merge_equals_full_build_and_keeps_closed_files(spark, tmp_path)
     assert [r[-1] for r in versions_of_1] == [False, False, True]
 
 
+def test_replayed_late_and_stopped_history_merges_change_nothing(spark, tmp_path, monkeypatch):
+    path, rows, values = str(tmp_path / "history"), snapshots(spark), users.DIM_USER_COLUMNS[1:]
+
+    def merge(number):
+        part = rows.where(F.col("snapshot_file") == f"raw/users/s{number}.json")
+        history_jobs.merge_history(spark, path, users.clean_users(users.user_snapshot_rows(part)),
+                                   ["user_id"], ["landed_at", "snapshot_file"], values, "landed_at")
+
+    def stored():
+        return ordered(history_jobs.read_history(spark, path, ["user_id"], values).collect())
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    merge(1)
+    first = stored()
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "switch", stop)
+        with pytest.raises(InterruptedError):
+            merge(3)
+    assert stored() == first
+    merge(3)
+    after = stored()
+    for number in (1, 3, 2):  # Two replays, and a snapshot that comes too late for user 1.
+        merge(number)
+        now = stored()
+        assert [r for r in now if r[0] == "1"] == [r for r in after if r[0] == "1"]
+    for user in {r[0] for r in now}:
+        own = sorted((r for r in now if r[0] == user), key=lambda r: r[-3])
+        assert [r[-2] for r in own] == [r[-3] for r in own[1:]] + [None]
+
+
 def test_versions_split_on_any_change_with_nulls_equal(spark):
     rows = spark.createDataFrame(
         [("p", 1, None), ("p", 2, None), ("p", 3, "x"), ("p", 4, None), ("q", 1, "y")],
