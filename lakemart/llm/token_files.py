@@ -33,6 +33,7 @@ ORC_OPTIONS = {
 }
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"  # Without the apostrophe of contractions.
 WORDS_AT_ONCE = 10_000
+MOST_RUNS = 200_000
 
 
 class LibraryEncoder:
@@ -51,38 +52,45 @@ class LibraryEncoder:
         names = self._tokenizer.get_vocab()
         self._ends = np.zeros(1 + max(names.values()), bool)
         self._ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
+        # Runs encoded before. Tuples of numbers cost the garbage collector nothing.
+        self._known: dict[str, tuple[int, ...]] = {}
 
     def _batch(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _runs_of_letters(self, runs: list[str]) -> list[np.ndarray]:
+    def _runs_of_letters(self, runs: list[str]) -> list[list[int]]:
         """The ids of each run, encoded together if they can be told apart."""
-        ids = np.array(self._batch([" ".join(runs)])[0], np.int32)
-        found = np.split(ids, np.flatnonzero(self._ends[ids])[:-1] + 1)
-        if len(found) == len(runs):
-            return found
+        ids = self._batch([" ".join(runs)])[0]
+        ends = (np.flatnonzero(self._ends[ids]) + 1).tolist()
+        if len(ends) == len(runs):
+            return [ids[start:end] for start, end in zip([0, *ends], ends)]
         # Some run isn't all letters to the tokenizer, or not in lower case.
-        return [np.array(i, np.int32) for i in self._batch(runs)]
+        return self._batch(runs)
 
-    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
-        found = []
+    def encode_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        found, known = [], self._known
         for start in range(0, len(words), WORDS_AT_ONCE):
+            if len(known) > MOST_RUNS:
+                known.clear()
             split, letters, rest = [], {}, {}
             for word in words[start:start + WORDS_AT_ONCE]:
                 run = word.rstrip(PUNCTUATION)
                 text = (run.lower() if run.isascii() else run).decode()
                 tail = word[len(run):].decode()
                 if text.isalpha() and text.lower().isalpha():
-                    letters[text] = None
+                    if text not in known:
+                        letters[text] = None
                 else:
                     text, tail = word.decode(), ""
-                    rest[text] = None
-                if tail:
+                    if text not in known:
+                        rest[text] = None
+                if tail and tail not in known:
                     rest[tail] = None
                 split.append((text, tail))
-            ids = dict(zip(letters, self._runs_of_letters(list(letters)))) if letters else {}
-            ids |= zip(rest, (np.array(i, np.int32) for i in self._batch(list(rest))))
-            found += [np.concatenate([ids[a], ids[b]]) if b else ids[a] for a, b in split]
+            if letters:
+                known.update(zip(letters, map(tuple, self._runs_of_letters(list(letters)))))
+            known.update(zip(rest, map(tuple, self._batch(list(rest)))))
+            found += [known[a] + known[b] if b else known[a] for a, b in split]
         return found
 
 
