@@ -8,12 +8,12 @@ related languages inside that family then choose the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ SAMPLE_DOCUMENTS = 1000  # Most documents to learn from, over all languages.
 EXCERPTS = 2  # Short runs of words learned from besides each whole document.
 FEATURES = 1 << 12
 BLOCK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 PASSES = 30
 PENALTY = 10.0
 
@@ -139,7 +139,10 @@ def learn(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lang
     each = sample_documents / len(counts)
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sorted(counts.items())
                                         for x in (lang, min(1.0, each / n)))), F.col("lang"))
-    chosen = usable.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 20)) < share * (1 << 20))
+    place = F.xxhash64("text", "lang")
+    # By hash, so that the same rows in any layout give the same model. Copies count once.
+    chosen = (usable.where(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20)).distinct()
+              .orderBy(place, "text", "lang").limit(sample_documents))
 
     def convert(batch: pa.RecordBatch) -> dict[str, object]:
         pairs = [(lang, part) for text, lang in zip(batch.column("text").to_pylist(),
@@ -148,8 +151,7 @@ def learn(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lang
         return {"lang": [lang for lang, _ in pairs],
                 "features": [features(part).astype(np.float32).tobytes() for _, part in pairs]}
 
-    sample = map_batches(chosen, "lang string, features binary", convert).limit(
-        sample_documents * (1 + EXCERPTS)).collect()
+    sample = map_batches(chosen, "lang string, features binary", convert).collect()
     sample.sort()
     rows = np.frombuffer(b"".join(r.features for r in sample), np.float32)
     return LanguageModel(rows.reshape(len(sample), FEATURES),
