@@ -9,6 +9,10 @@ content. Scripts, form fields and the like take no part. A path's ratio counts
 for less inside menus, notices, adverts, comments and so on, by tag, role or
 class, and for more inside an element that the page marks as its article. A
 form or classed element that holds much of the page's text is only a wrapper.
+
+The element around nearly all content is the article. Whatever else is in it
+stays too, such as lists, tables, quotations and short paragraphs, but for
+menus, adverts and so on, lists of links, and headings with nothing else.
 """
 
 from __future__ import annotations
@@ -42,10 +46,14 @@ HINTS = re.compile(
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 ARTICLE = frozenset(("article", "main"))
 HEADING = re.compile(r"h[1-6]$")
+CONTAINERS = ARTICLE | frozenset("body center dialog div form html section td".split())
+LISTS = frozenset("dl ol table ul".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 LEAST_SHARE = 0.3
 MARKED, DOUBTFUL = 3.0, 0.05  # Weights of a path's ratio.
 WRAPPER_SHARE = 0.5  # Of the page's text outside links.
+ARTICLE_SHARE = 0.9  # Of the text of all content paths.
+LINKED_SHARE = 0.7  # Lists with more of their text in links are menus.
 
 
 @dataclass
@@ -57,6 +65,14 @@ class Block:
     # Numbers of the elements around it that look like boilerplate, negative if they can't be
     # wrappers.
     doubtful: tuple[int, ...]
+    containers: tuple[int, ...]  # Numbers of the elements around it that can hold an article.
+    article: int  # Number of the innermost element around it marked as an article, or 0.
+    list: int  # Number of the innermost list or table around it, or 0.
+    links: int
+
+    @property
+    def heading(self) -> bool:
+        return bool(HEADING.match(self.path.rpartition("/")[2].split(".")[0]))
 
 
 class _Page(HTMLParser):
@@ -65,25 +81,32 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, str, bool, int]] = []  # tag, path step, hidden, doubtful
+        # tag, path step, hidden, number, doubtful
+        self._open: list[tuple[str, str, bool, int, int]] = []
         self._elements = 0
         self._hidden = 0
         self._parts: list[str] = []
-        self._linked = 0
+        self._linked = self._links = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
-        own, self._parts, self._linked = len(text) - self._linked, [], 0
         if text:
             steps = [step for tag, step, *_ in self._open if tag in BLOCKS]
-            self.blocks.append(Block("/".join(steps), text, max(0, own),
-                                     any(tag in ARTICLE for tag, *_ in self._open),
-                                     tuple(number for *_, number in self._open if number)))
+            self.blocks.append(Block(
+                "/".join(steps), text, max(0, len(text) - self._linked),
+                any(tag in ARTICLE for tag, *_ in self._open),
+                tuple(doubtful for *_, doubtful in self._open if doubtful),
+                self._around(CONTAINERS), max(self._around(ARTICLE), default=0),
+                max(self._around(LISTS), default=0), self._links))
+        self._parts, self._linked, self._links = [], 0, 0
+
+    def _around(self, tags: frozenset[str]) -> tuple[int, ...]:
+        return tuple(number for tag, _, _, number, _ in self._open if tag in tags)
 
     def _close(self, at: int) -> None:
         if any(tag in BLOCKS for tag, *_ in self._open[at:]):
             self._end_block()
-        self._hidden -= sum(hidden for _, _, hidden, _ in self._open[at:])
+        self._hidden -= sum(hidden for _, _, hidden, *_ in self._open[at:])
         del self._open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -110,7 +133,8 @@ class _Page(HTMLParser):
                     or tag not in ("html", "body") and bool(name and HINTS.search(name))
                     or values.get("role") in ROLES)
         self._elements += 1
-        self._open.append((tag, f"{tag}.{name}" if name else tag, hidden,
+        self._links += tag == "a"
+        self._open.append((tag, f"{tag}.{name}" if name else tag, hidden, self._elements,
                            doubtful * self._elements * (-1 if tag in NO_WRAPPER else 1)))
         self._hidden += hidden
 
@@ -123,7 +147,7 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._hidden:
             self._parts.append(data)
-            if self._open and self._open[-1][0] == "a":
+            if any(tag == "a" for tag, *_ in self._open):
                 self._linked += len(data)
 
     def finish(self) -> list[Block]:
@@ -137,24 +161,25 @@ def _smooth(values: list[float]) -> list[float]:
     return [(a + 6 * b + c) / 8 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
-def _weights(blocks: list[Block]) -> list[float]:
-    """How much each block's path counts, by the elements around it."""
+def _doubts(blocks: list[Block]) -> list[int]:
+    """The number of the innermost element around each block that looks like
+    boilerplate and is no wrapper, or 0."""
     held: dict[int, int] = {}
     for block in blocks:
         for number in block.doubtful:
             held[number] = held.get(number, 0) + block.own
     most = WRAPPER_SHARE * sum(b.own for b in blocks)
-    return [(MARKED if b.marked else 1.0)
-            * (DOUBTFUL if any(n < 0 or held[n] < most for n in b.doubtful) else 1.0) for b in blocks]
+    return [max((abs(n) for n in b.doubtful if n < 0 or held[n] < most), default=0) for b in blocks]
 
 
-def content_blocks(blocks: list[Block]) -> list[Block]:
-    """Blocks of the paths whose fused text and punctuation ratios, weighted,
-    reach ``LEAST_SHARE`` of the best. A heading counts as part of the text
-    after it."""
-    paths = list(zip((b.path for b in blocks), _weights(blocks)))
+def _content_paths(blocks: list[Block], doubts: list[int]) -> list[bool]:
+    """Whether the fused text and punctuation ratios of each block's path,
+    weighted, reach ``LEAST_SHARE`` of the best. A heading counts as part of
+    the text after it."""
+    paths = [(b.path, (MARKED if b.marked else 1.0) * (DOUBTFUL if doubt else 1.0))
+             for b, doubt in zip(blocks, doubts)]
     for k in range(len(blocks) - 2, -1, -1):
-        if HEADING.match(blocks[k].path.rpartition("/")[2].split(".")[0]):
+        if blocks[k].heading:
             paths[k] = paths[k + 1]
     totals: dict[tuple[str, float], list[int]] = {}
     for path, block in zip(paths, blocks):
@@ -166,7 +191,53 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     marks = _smooth([(1 + found) / count for count, _, found in totals.values()])
     fused = [weight * (a * b) ** 0.5 for (_, weight), a, b in zip(totals, lengths, marks)]
     good = {path for path, value in zip(totals, fused) if value >= LEAST_SHARE * max(fused)}
-    return [block for path, block in zip(paths, blocks) if path in good]
+    return [path in good for path in paths]
+
+
+def _article(content: list[Block]) -> int:
+    """The number of the innermost element that holds ``ARTICLE_SHARE`` of the
+    text of ``content``, or of the marked article around that; 0 is the page."""
+    held: dict[int, int] = {}
+    for block in content:
+        for number in block.containers:
+            held[number] = held.get(number, 0) + block.own
+    least = ARTICLE_SHARE * sum(b.own for b in content)
+    inner = max((number for number, own in held.items() if own >= least), default=0)
+    marked = {b.article for b in content if inner in b.containers and b.article}
+    return min(inner, *marked) if marked else inner
+
+
+def _link_lists(blocks: list[Block], article: int) -> list[bool]:
+    """Whether each block belongs to a list of links, or is one itself. A
+    table that holds the whole article is layout and no list."""
+    held: dict[int, list[int]] = {}
+    for block in blocks:
+        total = held.setdefault(block.list, [0, 0])
+        total[0] += block.own
+        total[1] += len(block.text)
+    shares = [held[b.list] if b.list > article else (b.own, len(b.text)) for b in blocks]
+    return [own < (1 - LINKED_SHARE) * size and (b.list > article or b.links > 1)
+            for b, (own, size) in zip(blocks, shares)]
+
+
+def content_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of content paths and all others of the article around them
+    that aren't boilerplate."""
+    doubts = _doubts(blocks)
+    content = _content_paths(blocks, doubts)
+    article = _article([b for b, good in zip(blocks, content) if good])
+    inside = [not article or article in b.containers for b in blocks]
+    kept = [good and (within or not linked) or within and doubt <= article and not linked
+            for good, within, doubt, linked in zip(content, inside, doubts, _link_lists(blocks, article))]
+    # Headings go if all that follows them in the article, up to the next one, does.
+    followed = None
+    for k in range(len(blocks) - 1, -1, -1):
+        if blocks[k].heading:
+            kept[k] = kept[k] and followed is not False
+            followed = None
+        elif inside[k]:
+            followed = bool(followed) or kept[k]
+    return [block for block, keep in zip(blocks, kept) if keep]
 
 
 def main_text(html: str | None) -> str:
