@@ -4,19 +4,27 @@ A text is scanned as it is. Then it is scanned with its escapes decoded
 (percent, ``\\u`` and ``\\x`` escapes), and every part that is base64, also over
 several lines, or zlib or gzip data inside base64 becomes a layer of its own.
 Layers are searched for further layers in turn, until no new one appears; the
-same layer is opened once at each place. Each character of a layer knows the
-span of the original text that it came from, so all findings are spans of the
-original.
+same layer is opened once at each place. Each layer can tell which span of the
+one around it a part came from, so all findings are spans of the original.
+
+Decompressed data can be far larger than the text, so it is read in blocks that
+end between two words, where neither a secret nor an encoded part is cut. Only
+parts of over ``LONGEST_PART`` bytes are cut, and their blocks overlap.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +50,12 @@ LINE_BREAK = re.compile(r"\r?\n[\x20\t]*")
 WRAPPED = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}+(?:{LINE_BREAK.pattern}[A-Za-z0-9+/_-]++)++={{0,2}}")
 CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x84\x86-\x9f]")
 MOST_CONTROL = 0.1
-# Decompressed data is read in blocks of so many bytes, each with the end of the one before.
-UNPACKED_BLOCK, OVERLAP = 16 << 20, 1 << 20
+# A space between words. What comes before it can't end an escaped sign, as hex digits could.
+GAP = re.compile(rb"[G-Zg-z.,;] (?=[0-9A-Za-z])")
+UNPACKED_BLOCK, LONGEST_PART, OVERLAP = 16 << 20, 64 << 20, 1 << 20
 
 Span = tuple[int, int]
+Place = Callable[[int, int], Span]  # The span around a layer that a span of it came from.
 Finding = tuple[str, int, int]
 
 
@@ -56,33 +66,46 @@ def scan(text: str) -> list[Finding]:
             for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
 
 
-def _unescaped(part: str) -> tuple[str, list[Span]]:
-    """``part`` with escapes decoded, and each character's span in it."""
-    text, spans, at = [], [], 0
-    for m in ESCAPE.finditer(part):
-        text.append(part[at:m.start()])
-        spans += [(k, k + 1) for k in range(at, m.start())]
-        at = m.end()
-        if m[1]:
-            start = m.start()
-            for char in bytes.fromhex(m[1].replace("%", "")).decode("utf-8", "replace"):
-                end = min(start + 3 * len(char.encode()), m.end())
-                text.append(char)
-                spans.append((start, end))
-                start = end
-        else:
-            text.append(chr(int(m[2] or m[3], 16)))
-            spans.append(m.span())
-    text.append(part[at:])
-    return "".join(text), spans + [(k, k + 1) for k in range(at, len(part))]
-
-
-def _unpacked(data: bytes) -> Iterator[str]:
-    """The text of zlib or gzip ``data`` in overlapping blocks, as far as it
-    can be decompressed."""
-    if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
-        return
-    end = b""
+def _unescaped(text: str) -> tuple[str, Place]:
+    """``text`` with escapes decoded."""
+    parts, at, size = [], 0, 0
+    decoded, starts, ends = array("q"), array("q"), array("q")  # Of each decoded character.
+    for m in ESCAPE.finditer(text):
+        parts.append(text[at:m.start()])
+        size += m.start() - at
+        start, at = m.start(), m.end()
+        chars = (bytes.fromhex(m[1].replace("%", "")).decode("utf-8", "replace") if m[1]
+                 else chr(int(m[2] or m[3], 16)))
+        for char in chars:
+            end = min(start + 3 * len(char.encode()), at) if m[1] else at
+            decoded.append(size)
+            starts.append(start)
+            ends.append(end)
+            start, size = end, size + 1
+        parts.append(chars)
+    parts.append(text[at:])
+
+    def source(char: int) -> Span:
+        k = bisect_right(decoded, char) - 1
+        if k >= 0 and decoded[k] == char:
+            return starts[k], ends[k]
+        start = char if k < 0 else ends[k] + char - decoded[k] - 1
+        return start, start + 1
+
+    return "".join(parts), lambda a, b: (source(a)[0], source(b - 1)[1])
+
+
+def _last_gap(data: bytes) -> int:
+    """Where the last word after a gap starts; 0 if there is no gap."""
+    for size in (1 << 12, 1 << 20, len(data)):
+        ends = [m.end() for m in GAP.finditer(data, max(0, len(data) - size))]
+        if ends:
+            return ends[-1]
+    return 0
+
+
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """Zlib or gzip ``data`` in blocks, as far as it can be decompressed."""
     while data:  # Gzip data may have several members.
         unpacker = zlib.decompressobj(wbits=47)
         while not unpacker.eof:
@@ -92,14 +115,33 @@ def _unpacked(data: bytes) -> Iterator[str]:
                 return
             if not block:
                 break
-            yield (end + block).decode("utf-8", "replace")
-            end, data = (end + block)[-OVERLAP:], unpacker.unconsumed_tail
+            yield block
+            data = unpacker.unconsumed_tail
         data = unpacker.unused_data
 
 
-def _unbased(part: str) -> Iterator[tuple[str, list[Span] | None]]:
-    """The texts that base64 ``part`` holds, and each character's span in it,
-    or None if each stands for the whole part."""
+def _unpacked(data: bytes) -> Iterator[str]:
+    """The text of zlib or gzip ``data`` in blocks that cut no encoded part."""
+    if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
+        return
+    rest = b""
+    for block in _inflated(data):
+        rest += block
+        if len(rest) < UNPACKED_BLOCK:
+            continue
+        gap = _last_gap(rest)
+        if gap:
+            yield rest[:gap].decode("utf-8", "replace")
+            rest = rest[gap:]
+        elif len(rest) >= LONGEST_PART:
+            yield rest.decode("utf-8", "replace")
+            rest = rest[-OVERLAP:]
+    if rest:
+        yield rest.decode("utf-8", "replace")
+
+
+def _unbased(part: str) -> Iterator[tuple[str, Place]]:
+    """The texts that base64 ``part`` holds."""
     plain = part.rstrip("=").translate(URL_SAFE)
     if len(plain) % 4 == 1:
         plain = plain[:-1]
@@ -110,24 +152,50 @@ def _unbased(part: str) -> Iterator[tuple[str, list[Span] | None]]:
     packed = False
     for text in _unpacked(data):
         packed = True
-        yield text, None
+        yield text, lambda a, b: (0, len(part))
     if packed:
         return
+    offsets = None  # Of each character's first byte, where that isn't its number.
     try:
-        text, width = data.decode(), lambda char: len(char.encode())
+        text = data.decode()
+        if not text.isascii():
+            offsets = np.flatnonzero(np.frombuffer(data + b"\0", np.uint8) & 0xC0 != 0x80)
     except UnicodeDecodeError:
-        text, width = data.decode("latin-1"), lambda char: 1
+        text = data.decode("latin-1")
     if len(CONTROL.findall(text)) > MOST_CONTROL * len(text):
         return
-    spans, at = [], 0
-    for char in text:
-        after = at + width(char)
-        spans.append((at // 3 * 4 + at % 3, min(-(-after * 4 // 3), len(part))))
-        at = after
-    yield text, spans
+
+    def place(a: int, b: int) -> Span:
+        first, after = (a, b) if offsets is None else (int(offsets[a]), int(offsets[b]))
+        return first // 3 * 4 + first % 3, min(-(-after * 4 // 3), len(part))
+
+    yield text, place
 
 
-def _unwrapped(part: str) -> Iterator[tuple[int, int, str, list[Span] | None]]:
+def _moved(place: Place, by: int) -> Place:
+    def moved(a: int, b: int) -> Span:
+        start, end = place(a, b)
+        return start + by, end + by
+
+    return moved
+
+
+def _over_lines(place: Place, lines: list[Span]) -> Place:
+    """``place`` in joined ``lines``, as one in the text that has them."""
+    joined = [0, *accumulate(end - start for start, end in lines)]
+
+    def source(char: int) -> int:
+        k = bisect_right(joined, char) - 1
+        return lines[k][0] + char - joined[k]
+
+    def placed(a: int, b: int) -> Span:
+        start, end = place(a, b)
+        return source(start), source(end - 1) + 1
+
+    return placed
+
+
+def _unwrapped(part: str) -> Iterator[tuple[str, Place]]:
     """Layers of base64 over several lines. All lines but the first and last
     of one are equally long."""
     lines, at = [], 0
@@ -142,63 +210,84 @@ def _unwrapped(part: str) -> Iterator[tuple[int, int, str, list[Span] | None]]:
                 lines[last + 1][1] - lines[last + 1][0]):
             last += 1
         # A word on a line of its own may stand before or after the data.
-        for start, end in {(a, b) for a in (first, first + 1) for b in (last - 1, last) if a < b}:
+        for start, end in sorted({(a, b) for a in (first, first + 1) for b in (last - 1, last)
+                                  if a < b}):
             data = lines[start:end + 1]
-            places = [k for a, b in data for k in range(a, b)]
-            for text, spans in _unbased("".join(part[a:b] for a, b in data)):
-                yield (places[0], places[-1] + 1, text,
-                       spans and [(places[a], places[b - 1] + 1) for a, b in spans])
+            for text, place in _unbased("".join(part[a:b] for a, b in data)):
+                yield text, _over_lines(place, data)
         first = last
 
 
-def _layers(text: str) -> Iterator[tuple[int, int, str, list[Span] | None]]:
-    """Start, end, decoded text and character spans of each part that decodes."""
+def _layers(text: str) -> Iterator[tuple[str, Place]]:
+    """Each part of ``text`` that decodes, and where its characters came from."""
     if ESCAPE.search(text):
-        yield 0, len(text), *_unescaped(text)
+        yield _unescaped(text)
     for m in WRAPPED.finditer(text):
-        for start, end, inner, spans in _unwrapped(m[0]):
-            yield (m.start() + start, m.start() + end, inner,
-                   spans and [(a - start, b - start) for a, b in spans])
+        for inner, place in _unwrapped(m[0]):
+            yield inner, _moved(place, m.start())
     for m in BASE64.finditer(text):
-        for found in _unbased(m[0]):
-            yield *m.span(), *found
+        for inner, place in _unbased(m[0]):
+            yield inner, _moved(place, m.start())
         if "/" in m[0]:  # A path in front of the data shifts it.
             for part in re.finditer(r"[^/]{16,}", m[0]):
-                for found in _unbased(part[0]):
-                    yield m.start() + part.start(), m.start() + part.end(), *found
+                for inner, place in _unbased(part[0]):
+                    yield inner, _moved(place, m.start() + part.start())
+
+
+class _Spans:
+    """Spans by start, without those that lie within another."""
 
+    def __init__(self) -> None:
+        self._starts: list[int] = []
+        self._ends: list[int] = []
 
-def _place(origin: list[Span] | Span | None, start: int, end: int) -> Span:
-    """The span of the original text for one of a layer. ``origin`` has a span
-    for each character of the layer, or one for all; the text itself has none."""
-    if origin is None:
-        return start, end
-    return origin if isinstance(origin, tuple) else (origin[start][0], origin[end - 1][1])
+    def add(self, start: int, end: int) -> bool:
+        """Add a span; false if it lies within one that is known."""
+        before = bisect_right(self._starts, start)
+        if before and self._ends[before - 1] >= end:
+            return False
+        first = bisect_left(self._starts, start)
+        after = bisect_right(self._ends, end)
+        self._starts[first:after] = [start]
+        self._ends[first:after] = [end]
+        return True
 
 
 def deep_scan(text: str) -> list[Finding]:
     """Findings in ``text`` and in all its layers, as spans of ``text``. A
     finding of a layer that lies within one of the same kind is left out."""
     found = scan(text)
-    known = set(found)
-    seen: set[tuple[str, Span]] = set()
-    work: list[tuple[str, list[Span] | Span | None]] = [(text, None)]
+    known = {kind: _Spans() for kind in ORDER}
+    for kind, start, end in found:
+        known[kind].add(start, end)
+    seen: set[tuple[bytes, Span]] = set()
+    # The layers still to open of each layer around the present one, outermost first.
+    work: list[tuple[Iterator[tuple[str, Place]], list[Place]]] = [(_layers(text), [])]
     while work:
-        outer, origin = work.pop()
-        for start, end, inner, spans in _layers(outer):
-            place = _place(origin, start, end)
-            if not inner or (inner, place) in seen:
-                continue
-            seen.add((inner, place))
-            placed = place if spans is None or isinstance(origin, tuple) else [
-                _place(origin, start + a, start + b) for a, b in spans]
-            for kind, a, b in scan(inner):
-                first, last = _place(placed, a, b)
-                if (kind, first, last) not in known and not any(
-                        k == kind and s <= first and last <= e for k, s, e in found):
-                    found.append((kind, first, last))
-                    known.add(found[-1])
-            work.append((inner, placed))
+        layers, around = work[-1]
+        inner, place = next(layers, (None, None))
+        if inner is None:
+            work.pop()
+            continue
+        if not inner:
+            continue
+        places = [place, *around]
+
+        def origin(span: Span) -> Span:
+            for outward in places:
+                span = outward(*span)
+            return span
+
+        key = (hashlib.sha256(inner.encode("utf-8", "surrogatepass")).digest(),
+               origin((0, len(inner))))
+        if key in seen:
+            continue
+        seen.add(key)
+        for kind, start, end in scan(inner):
+            span = origin((start, end))
+            if known[kind].add(*span):
+                found.append((kind, *span))
+        work.append((_layers(inner), places))
     return sorted(found, key=lambda f: (f[1], ORDER[f[0]], f[2]))
 
 
