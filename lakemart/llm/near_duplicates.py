@@ -150,12 +150,14 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) ->
     """``docs`` with one row of each near-duplicate group: one that has the
     group's smallest doc_id. All columns of ``docs`` are kept; a document
     repeated as a whole row stays once."""
-    key = ["doc_id", "_text_hash"]
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    key = ["doc_id", "text_hash"]
+    # Inside a struct, the columns of ``docs`` can have any names.
+    hashed = docs.select(F.struct("*").alias("row"), "doc_id", "text",
+                         F.xxhash64("text").alias("text_hash"))
     prints = saved(fingerprints(hashed, key, shingle_words))
     chosen = (prints.join(fingerprint_groups(prints, max_bits), "fingerprint")
               .where("doc_id <=> component_id")
-              .groupBy("group_print").agg(F.min(F.struct(*key)).alias("row"))
-              .select(F.col("row.doc_id").alias("_id"), F.col("row._text_hash").alias("_hash")))
-    return (hashed.join(chosen, F.expr("doc_id <=> _id AND _text_hash = _hash"), "left_semi")
-            .dropDuplicates(key).select(*docs.columns))
+              .groupBy("group_print").agg(F.min(F.struct(*key)).alias("first"))
+              .select(F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash")))
+    return (hashed.drop("text").join(chosen, F.expr("doc_id <=> id AND text_hash = hash"), "left_semi")
+            .dropDuplicates(key).select("row.*"))
