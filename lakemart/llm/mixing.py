@@ -157,10 +157,11 @@ def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, m
                     ) -> DataFrame:
     """``docs`` as the mix takes them: some rows left out, some repeated."""
     copies = (take_documents(docs, weights, share, most).groupBy("doc_id", "text_hash")
-              .agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
-              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_copies"))
-    key = ["doc_id", "_text_hash"]
-    return (docs.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(key)
-            .join(copies, F.expr("doc_id <=> _id AND _text_hash = _hash"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+              .agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
+              .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "copies"))
+    # Inside a struct, the columns of ``docs`` can have any names.
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return (keyed.dropDuplicates(["doc_id", "text_hash"])
+            .join(copies, F.expr("doc_id <=> id AND text_hash = hash"))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("row.*"))
