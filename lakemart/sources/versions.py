@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from lakemart.sources import storage
 
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -59,13 +58,8 @@ def read_partitions(spark: SparkSession, path: str, version: Version, names: lis
     folders = [f"{path}/{version.partitions[n]}" for n in names if n in version.partitions]
     if not folders:
         return None
-    # Spark lists the files of each folder in a task of its own, if allowed to.
-    tasks = spark.conf.get(LISTING_TASKS)
-    spark.conf.set(LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
-    try:
+    with storage.listing_by_cores(spark):
         return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("commit")
-    finally:
-        spark.conf.set(LISTING_TASKS, tasks)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame | None:

@@ -10,12 +10,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from conftest import write_table
 from lakemart.layout import Lake
 from lakemart.plans import lake_queries, landing, layers
 from lakemart.plans.order_queries_sql import SILVER_ORDERS_SQL
-from lakemart.sources import inputs
+from lakemart.sources import files, inputs, storage
 from lakemart.streaming import orders as streams
 from oracle import assert_same
 
@@ -259,3 +260,28 @@ def test_refreshed_lake_holds_the_orders_of_the_topic(spark, sf001, tmp_path):
     layers.load_bronze_orders(spark, lake, dt.datetime.now(dt.timezone.utc))
     layers.build_silver_orders(spark, lake)
     assert_same(layers.read_silver_orders(spark, lake), SILVER_ORDERS_SQL, sf001)
+
+
+def test_many_landed_folders_are_listed_by_few_tasks(spark, tmp_path):
+    for k in range(40):
+        (tmp_path / f"crawl{k}").mkdir()
+        (tmp_path / f"crawl{k}" / "rows.json").write_text(f'{{"a": {k}}}\n')
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list many folders")
+    rows = files.scan_json_lines(spark, str(tmp_path), StructType().add("a", "long"))
+    context.setJobGroup("other", "read them")
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing")
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) <= context.defaultParallelism
+    assert sorted(r.a for r in rows.collect()) == list(range(40))
+
+
+def test_folders_move_beside_files_that_landed_before(spark, tmp_path):
+    for path in ["new/a/1.json", "new/b/2.json", "old/b/3.json"]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("{}")
+    storage.merge_dirs(spark, [(f"{tmp_path}/new/{k}", f"{tmp_path}/old/{k}") for k in "ab"])
+    found = {str(p.relative_to(tmp_path)) for p in tmp_path.rglob("[0-9].json")}
+    assert found == {"old/a/1.json", "old/b/2.json", "old/b/3.json"}
