@@ -20,7 +20,6 @@ from __future__ import annotations
 import math
 import posixpath
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,7 +40,6 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT,
                 "encoding": "UTF-8"}
 ROWS_PER_SNAPSHOT_FILE = 1_000_000
-MOVES_AT_ONCE = 16
 
 
 def json_array_lines(records: DataFrame, chunks: int) -> DataFrame:
@@ -160,8 +158,7 @@ def _land_by_folder(spark: SparkSession, df: DataFrame, staging: str, root: str,
                f"{root}/{_unescape(first, outer)}/{_unescape(second, inner)}")
               for first in storage.list_dirs(spark, staging)
               for second in storage.list_dirs(spark, f"{staging}/{first}")]
-    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
-        list(pool.map(lambda leaf: storage.merge_dir(spark, *leaf), leaves))
+    storage.merge_dirs(spark, leaves)
     storage.remove_staging(spark, staging)
 
 
@@ -204,8 +201,8 @@ def price_tracker_landing(spark: SparkSession, checks: DataFrame, lake: Lake) ->
 
 
 def read_landed_prices(spark: SparkSession, lake: Lake) -> DataFrame:
-    landed = (spark.read.schema(PRICE_ROW_SCHEMA).option("header", True)
+    reader = (spark.read.schema(PRICE_ROW_SCHEMA).option("header", True)
               .option("timestampFormat", TIMESTAMP_FORMAT)
-              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-              .csv(lake.raw_prices))
-    return landed
+              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
+    with storage.listing_by_cores(spark):
+        return reader.csv(lake.raw_prices)
