@@ -36,9 +36,6 @@ SHORT, LAST_FROM = 4, 16
 MARKS = [f"marks{k}" for k in range(4)]
 ABOUT = ["size", *MARKS]
 LEAST_SIMILARITY = 0.8
-# Lines of more words than this are compared by their common words; the time
-# for edits grows with the square of the length.
-EDIT_WORDS = 5_000
 LETTERS, FIRST_LETTER = 0x5000, 0x3400  # A range of code points without gaps.
 
 FILTER_ROWS = 1 << 16
@@ -135,12 +132,10 @@ def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _alike(a: str, b: str) -> Column:
-    """Whether two lines, a letter for each word, reach the least similarity."""
-    longest = f"greatest(length({a}), length({b}))"
-    edits = F.expr(f"levenshtein({a}, {b}, cast({longest} * {1 - LEAST_SIMILARITY:.6f} AS int))")
-    sets = [F.split(c, "") for c in (a, b)]
-    common = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
-    return F.when(F.expr(longest) <= EDIT_WORDS, edits >= 0).otherwise(common >= LEAST_SIMILARITY)
+    """Whether two lines, a letter for each word, reach the least similarity.
+    The time for edits grows with the square of the length, the memory with it."""
+    most = f"cast(greatest(length({a}), length({b})) * {1 - LEAST_SIMILARITY:.6f} AS int)"
+    return F.expr(f"levenshtein({a}, {b}, {most}) >= 0")
 
 
 def _alike_pairs(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:

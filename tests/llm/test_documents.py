@@ -295,6 +295,15 @@ def test_near_copy_of_a_very_long_line_is_dropped(spark):
     assert dropped == {0: 0, 1: 1, 2: 0}
 
 
+@pytest.mark.parametrize("size", [4_000, 6_000])
+def test_lines_of_the_same_words_in_another_order_stay(spark, size):
+    words = [f"word{k}" for k in range(size)]
+    texts = [" ".join(words), " ".join(reversed(words)), " ".join([*words[:-1], "new"])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dropped = {r.doc_id: r.dropped_lines for r in line_dedup.dedup_lines(frame).collect()}
+    assert dropped == {0: 0, 1: 0, 2: 1}
+
+
 def test_languages_of_one_family_are_told_apart(spark, nothing):
     # Invented sentences made of common words of each language.
     common = {"en": "the and of to in that was for with", "de": "der die und das ist nicht mit ein",
