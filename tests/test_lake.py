@@ -16,7 +16,7 @@ from conftest import write_table
 from lakemart.layout import Lake
 from lakemart.plans import lake_queries, landing, layers
 from lakemart.plans.order_queries_sql import SILVER_ORDERS_SQL
-from lakemart.sources import files, inputs, storage
+from lakemart.sources import compaction, files, inputs, storage
 from lakemart.streaming import orders as streams
 from oracle import assert_same
 
@@ -262,6 +262,13 @@ def test_refreshed_lake_holds_the_orders_of_the_topic(spark, sf001, tmp_path):
     assert_same(layers.read_silver_orders(spark, lake), SILVER_ORDERS_SQL, sf001)
 
 
+def most_tasks(spark, group: str) -> int:
+    """The tasks of the largest stage that ran in a job group."""
+    tracker = spark.sparkContext.statusTracker()
+    return max(tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup(group)
+               for stage in tracker.getJobInfo(job).stageIds)
+
+
 def test_many_landed_folders_are_listed_by_few_tasks(spark, tmp_path):
     for k in range(40):
         (tmp_path / f"crawl{k}").mkdir()
@@ -270,11 +277,7 @@ def test_many_landed_folders_are_listed_by_few_tasks(spark, tmp_path):
     context.setJobGroup("listing", "list many folders")
     rows = files.scan_json_lines(spark, str(tmp_path), StructType().add("a", "long"))
     context.setJobGroup("other", "read them")
-    tracker = context.statusTracker()
-    stages = [stage for job in tracker.getJobIdsForGroup("listing")
-              for stage in tracker.getJobInfo(job).stageIds]
-    assert stages
-    assert max(tracker.getStageInfo(s).numTasks for s in stages) <= context.defaultParallelism
+    assert most_tasks(spark, "listing") <= context.defaultParallelism
     assert sorted(r.a for r in rows.collect()) == list(range(40))
 
 
@@ -285,3 +288,18 @@ def test_folders_move_beside_files_that_landed_before(spark, tmp_path):
     storage.merge_dirs(spark, [(f"{tmp_path}/new/{k}", f"{tmp_path}/old/{k}") for k in "ab"])
     found = {str(p.relative_to(tmp_path)) for p in tmp_path.rglob("[0-9].json")}
     assert found == {"old/a/1.json", "old/b/2.json", "old/b/3.json"}
+
+
+def test_many_landed_order_files_are_listed_by_few_tasks(spark, tables_dir, tmp_path, monkeypatch):
+    lake, runs = Lake(str(tmp_path / "lake")), []
+    write_table(spark, tables_dir, "order_messages", order_rows(0, 40), MESSAGE_SCHEMA)
+    lake_queries.land_orders(spark, tables_dir, lake, 1)
+    finish = streams.run_to_end
+    monkeypatch.setattr(streams, "run_to_end", lambda query: (runs.append(query.runId), finish(query)))
+    streams.load_new_orders(spark, lake)
+    assert most_tasks(spark, runs[0]) < 40
+    spark.sparkContext.setJobGroup("files", "read many files")
+    rows = compaction.read_files(spark, lake.raw_orders, "text", "dt").count()
+    most = most_tasks(spark, "files")
+    spark.sparkContext.setJobGroup("other", "")
+    assert rows == 40 and most < 40
