@@ -14,6 +14,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakemart.llm import decontamination, token_alignment, trie_bpe, vector_clusters
 
 PASSAGE = "One two, three four five six seven eight nine ten eleven twelve."
@@ -233,3 +234,12 @@ def test_components_that_could_overflow_are_refused(spark):
     table = spark.createDataFrame([(1, [1e30] * 64)], "vec_id long, embedding array<double>")
     with pytest.raises(Exception, match="exceeds"):
         vector_clusters.cluster_vectors(table)
+
+
+def test_pipeline_keeps_a_long_line_of_the_same_words_in_another_order(spark):
+    words = [f"word{k}" for k in range(6_000)]
+    texts = [" ".join(words), " ".join(reversed(words))]
+    docs = spark.createDataFrame([(k, t, "en", "web", len(t)) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in kept] == texts
