@@ -40,6 +40,7 @@ LETTERS, FIRST_LETTER = 0x5000, 0x3400  # A range of code points without gaps.
 
 FILTER_ROWS = 1 << 16
 DOCUMENT = ["doc_id", "_text_hash"]
+PLACE = "xxhash64(_text_hash, line)"  # Names a line's place in a single number.
 
 
 def _bound(value: Column, use) -> Column:
@@ -75,25 +76,30 @@ def _words(line: str) -> Column:
     return F.array_remove(F.split(F.lower(line), NOT_WORD), "")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its document, number, the hash of its words and
-    its keys, which short lines lack."""
-    place = [*DOCUMENT, "line", "hash", "size"]
+def _split_lines(docs: DataFrame, **more: Column) -> DataFrame:
+    """Every line: its document, number, the hash and number of its words, and ``more``."""
     lines = _raw_lines(docs).select(*DOCUMENT, "line", _words("raw").alias("words"))
+    return _with(lines, [*DOCUMENT, "line"], hash=F.xxhash64("words"), size=F.size("words"), **more)
+
+
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """``hash, place``, the columns ``ABOUT`` and the ``keys`` of every distinct
+    line that is long enough to have some. ``place`` is one of its places."""
     bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(word_hash, 2) & 63 AS int))")
     own = [F.when(F.col("word_hash").bitwiseAND(F.lit(3)) == k, bit).otherwise(F.lit(0)).alias(name)
            for k, name in enumerate(MARKS)]
-    words = (_with(lines, [*DOCUMENT, "line"], hash=F.xxhash64("words"), size=F.size("words"),
-                   words=F.col("words"))
-             .select(*place, F.explode("words").alias("word"))
-             .select(*place, F.xxhash64("word").alias("word_hash"),
+    line = ["hash", "size", F.expr(PLACE).alias("place")]
+    words = (_split_lines(docs, words=F.col("words")).where(F.col("size") >= FUZZY_WORDS)
+             .select(*line, F.explode("words").alias("word"))
+             .select("hash", "size", "place", F.xxhash64("word").alias("word_hash"),
                      (F.length("word") <= SHORT).alias("short")).select("*", *own))
     keys = [F.xxhash64(F.lit(k), *(f"_first{(k + step) % ORDERS}" for step in KEY_ORDERS))
             for k in range(ORDERS)]
-    marks = [F.bit_or(name).alias(name) for name in MARKS]
-    return saved(words.groupBy(*place).agg(*map(_first_word, range(ORDERS)), *marks).select(
-        *DOCUMENT, "line", "hash", *ABOUT,
-        F.when(F.col("size") >= FUZZY_WORDS, F.array(*keys)).alias("keys")))
+    # Copies of a line have the same words, so they merge before they are shuffled.
+    return saved(words.groupBy("hash", "size").agg(
+        F.min("place").alias("place"), *map(_first_word, range(ORDERS)),
+        *(F.bit_or(name).alias(name) for name in MARKS))
+        .select("hash", "place", *ABOUT, F.array(*keys).alias("keys")))
 
 
 def _may_be_alike(a: str, b: str) -> Column:
@@ -116,17 +122,17 @@ def _letters(words: Column) -> Column:
 
 def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``hash, words``: the words of the line at each of ``places``
-    (``_text_hash, line, hash``), a letter for each.
+    (``place, hash``), a letter for each.
 
     A broadcast bitmap first drops most other lines. It has at most
     ``FILTER_ROWS`` numbers, whatever the size of ``places``."""
-    key = "xxhash64(_text_hash, line)"
-    slot = F.expr(f"pmod({key}, {FILTER_ROWS})")
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({key}, 32) & 63 AS int))")
+    slot = F.expr(f"pmod(place, {FILTER_ROWS})")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(place, 32) & 63 AS int))")
     bitmap = places.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
-    return (_raw_lines(docs).join(F.broadcast(bitmap), slot == F.col("_slot"))
+    return (_raw_lines(docs).select("raw", F.expr(PLACE).alias("place"))
+            .join(F.broadcast(bitmap), slot == F.col("_slot"))
             .where(F.col("_bits").bitwiseAND(bit) != 0)
-            .join(places, ["_text_hash", "line"])
+            .join(places, "place")
             .groupBy("hash").agg(F.min("raw").alias("raw"))
             .select("hash", _letters(_words("raw")).alias("words")))
 
@@ -142,34 +148,37 @@ def _alike_pairs(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFra
     """Those of ``pairs`` (``a, b``: hashes of ``lines``) whose texts are alike."""
     pairs = saved(pairs.distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    texts = saved(_line_texts(docs, saved(lines.join(wanted, "hash").select("place.*", "hash"))))
+    texts = saved(_line_texts(docs, saved(lines.join(wanted, "hash").select("place", "hash"))))
     return saved(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                  .where(_alike("text_a", "text_b")).select("a", "b"))
 
 
-def _links(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _links(docs: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of hashes of lines that connect all lines that are alike.
 
     Lines that share a key are first compared with one of them, which links
     most copies of a line without pairing them all. Then only those that are
-    not connected yet are paired."""
-    distinct = saved(lines.where("keys IS NOT NULL").groupBy("hash").agg(
-        *(F.first(c).alias(c) for c in [*ABOUT, "keys"]),
-        F.min(F.struct("_text_hash", "line")).alias("place")))
-    keyed = distinct.select("hash", *ABOUT, F.explode("keys").alias("key"))
+    not connected yet are paired. Most keys belong to one line alone, so keys
+    travel with no more than the line's hash until those are gone."""
+    distinct = _distinct_lines(docs)
+    keyed = distinct.select("hash", F.explode("keys").alias("key"))
     ones = saved(keyed.groupBy("key").agg(F.min("hash").alias("one"), F.count(F.lit(1)).alias("n"))
-                 .where("n > 1").select("key", "one"))
+                 .where("n > 1"))
     keyed = saved(keyed.join(broadcast_if_small(ones), "key"))
-    first = distinct.select(F.col("hash").alias("one"), *(F.col(c).alias(f"one_{c}") for c in ABOUT))
-    links = _alike_pairs(docs, distinct, keyed.where("one < hash").join(first, "one")
-                         .where(_may_be_alike("", "one_"))
-                         .select(F.col("one").alias("a"), F.col("hash").alias("b")))
+    about = distinct.select("hash", *ABOUT)
+    first = about.toDF("a", *(f"a_{c}" for c in ABOUT))
+    second = about.toDF("b", *(f"b_{c}" for c in ABOUT))
+    links = _alike_pairs(docs, distinct, keyed.where("one < hash")
+                         .select(F.col("one").alias("a"), F.col("hash").alias("b")).distinct()
+                         .join(first, "a").join(second, "b").where(_may_be_alike("a_", "b_"))
+                         .select("a", "b"))
     groups = saved(connected_components(links))
-    keyed = (keyed.join(groups, F.col("hash") == F.col("node"), "left")
-             .select("key", "one", "hash", *ABOUT, F.coalesce("component", "hash").alias("label"))
+    # Where only two lines share a key, they have been compared.
+    keyed = (keyed.where("n > 2").join(groups, F.col("hash") == F.col("node"), "left")
+             .select("key", "one", "hash", F.coalesce("component", "hash").alias("label"))
              .join(groups.toDF("one", "one_label"), "one", "left")
-             .select("key", "hash", *ABOUT, "label",
-                     F.coalesce("one_label", "one").alias("one_label")))
+             .select("key", "hash", "label", F.coalesce("one_label", "one").alias("one_label")))
+    keyed = saved(keyed.join(about, "hash"))
     # Of two lines in different groups, one at least is not in that of ``one``.
     others = keyed.where("label <> one_label")
     apart = (others.alias("x").join(keyed.alias("y"), "key")
@@ -182,16 +191,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, _text_hash, lines``: for each document with lines that repeat
     an earlier one of the corpus, their numbers in order. Documents come in
     the order of their ids."""
-    lines = _lines(docs)
+    groups = connected_components(_links(docs)).withColumnRenamed("node", "hash")
+    lines = saved(_split_lines(docs).where("size > 0").drop("size"))
     place = F.struct(*DOCUMENT, "line")
-    groups = connected_components(_links(docs, lines)).withColumnRenamed("node", "hash")
     by_hash = (lines.groupBy("hash").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"))
                .join(groups, "hash", "left")
                .withColumn("component", F.coalesce("component", "hash")))
     firsts = by_hash.groupBy("component").agg(F.min("place").alias("first"), F.sum("n").alias("all"))
     repeated = by_hash.join(firsts.where("all > 1"), "component").select("hash", "first")
-    return (lines.join(repeated, "hash").where(place != F.col("first"))
-            .groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("lines")))
+    return saved(lines.join(repeated, "hash").where(place != F.col("first"))
+                 .groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 
 def _without(text: str, dropped: str) -> Column:

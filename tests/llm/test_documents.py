@@ -7,14 +7,17 @@ import gzip
 import random
 import re
 import string
+import time
 import zlib
 from itertools import combinations, groupby
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from lakemart.llm import (
+    frames,
     language_id,
     line_dedup,
     mixing,
@@ -285,6 +288,21 @@ def test_lines_with_a_changed_word_are_found_at_every_length(spark):
     assert sum(dropped[k] for k in range(1, 200, 2)) >= 97
 
 
+def test_saved_tables_free_their_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_\d+", files.getAllBlocks().mkString(" ")))
+
+    before, setting = shuffled(), spark.conf.get(frames.FREE_SHUFFLES)
+    table = frames.saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    for _ in range(50):
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before and spark.conf.get(frames.FREE_SHUFFLES) == setting
+    assert table.count() == 7
+
+
 def test_near_copy_of_a_very_long_line_is_dropped(spark):
     draw = np.random.default_rng(5)
     words = list(draw.choice(WORDS, 2 * 16_383))
