@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 from lakemart.layout import Lake
 from lakemart.operators import calendar, products, users
@@ -83,3 +84,19 @@ def test_null_order_date_reads_back_null(spark, tmp_path):
     sinks.overwrite_partitioned(df, path, "order_date", "order_id")
     back = {r.order_id: r.order_date for r in spark.read.parquet(path).collect()}
     assert back == {"a": None, "b": dt.date(2024, 1, 2)}
+
+
+def test_partition_folders_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    """One date holds most rows and many hold one row each: no task writes most
+    of the folders, and the large date is written by several tasks."""
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 1000)
+    path = tmp_path / "orders"
+    df = spark.range(5100).selectExpr(
+        "cast(id AS string) AS order_id",
+        "date_add(date'2024-01-01', cast(greatest(id - 5000, 0) AS int)) AS order_date")
+    sinks.overwrite_partitioned(df, str(path), "order_date", "order_id")
+    tasks = Counter(f.name.split("-")[1] for f in path.glob("order_date=*/*.parquet"))
+    assert max(tasks.values()) <= 60
+    assert len(list((path / "order_date=2024-01-01").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(path)).select(df.columns).exceptAll(df).isEmpty()
+    assert spark.read.parquet(str(path)).count() == 5100
