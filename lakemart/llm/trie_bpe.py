@@ -35,7 +35,9 @@ from lakemart.llm.word_ids import WordIds, id_lists
 
 WORD_END = "</w>"
 MOST_PAIRS = 1_000_000
-MOST_PIECES = 300_000
+# Known words and pieces are kept by every Python worker, also after its tasks.
+MOST_PIECES = 100_000
+MOST_WORDS = 150_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -169,7 +171,7 @@ class TrieEncoder:
 def _encoder(tokenizer_file: str) -> tuple[WordIds, np.ndarray]:
     """One encoder for each Python worker, kept between its tasks."""
     trie = TrieEncoder(tokenizer_file)
-    return WordIds(trie.encode_words), np.array(trie.names, object)
+    return WordIds(trie.encode_words, MOST_WORDS), np.array(trie.names, object)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
