@@ -4,11 +4,15 @@ A text becomes counts of letter runs of one to three code points, hashed into
 a fixed number of features. Linear support vector machines, one for each pair
 of classes, first choose the language family. Those for the pairs of closely
 related languages inside that family then choose the language.
+
+All labelled documents are learned from, whatever their number. They are dealt
+into samples, each sample gives machines of its own, and their weights are
+averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.frames import map_batches
+from lakemart.llm.frames import map_batches, saved
 
 UNDETERMINED = "und"
 # Families of closely related languages by ISO 639-1 code; any other language
@@ -27,13 +31,16 @@ FAMILIES = {
     "romance": ["ca", "es", "fr", "gl", "it", "pt", "ro"],
     "slavic": ["be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"],
 }
-SAMPLE_DOCUMENTS = 1000  # Most documents to learn from, over all languages.
+SAMPLE_DOCUMENTS = 1000  # Documents in each of the samples that are learned from.
+LEAST_OF_LANGUAGE = 20  # A rare language's documents join several samples to reach this.
 EXCERPTS = 2  # Short runs of words learned from besides each whole document.
 FEATURES = 1 << 12
 BLOCK = 1 << 20
 LETTER = regex.compile(r"\p{L}")
-PASSES = 30
+PASSES = 10
 PENALTY = 10.0
+TOLERANCE = 0.05  # Documents whose margin is this close to its best value are passed over.
+UNIT = 1 << 20  # Weights are added up in whole units, so that their order does not matter.
 
 
 def features(text: str) -> np.ndarray:
@@ -63,13 +70,17 @@ def _excerpts(text: str) -> list[str]:
 
 def linear_svm(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Weights of a linear support vector machine with squared hinge loss, by
-    dual coordinate descent. The last feature of ``rows`` may be a constant."""
-    weights, dual = np.zeros(rows.shape[1], rows.dtype), np.zeros(len(rows))
-    norms = (rows ** 2).sum(axis=1) + 0.5 / PENALTY
+    dual coordinate descent."""
+    weights, dual, own = np.zeros(rows.shape[1], rows.dtype), np.zeros(len(rows)), 0.5 / PENALTY
+    norms = (rows ** 2).sum(axis=1) + own
     order = np.random.default_rng(0)
     for _ in range(PASSES):
-        for k in order.permutation(len(rows)):
-            slope = signs[k] * (rows[k] @ weights) - 1 + dual[k] * 0.5 / PENALTY
+        slopes = signs * (rows @ weights) - 1 + dual * own
+        moving = np.flatnonzero((slopes < -TOLERANCE) | (slopes > TOLERANCE) & (dual > 0))
+        if not len(moving):
+            break
+        for k in order.permutation(moving):
+            slope = signs[k] * (rows[k] @ weights) - 1 + dual[k] * own
             moved = max(0.0, dual[k] - slope / norms[k])
             if moved != dual[k]:
                 weights += rows.dtype.type((moved - dual[k]) * signs[k]) * rows[k]
@@ -80,14 +91,21 @@ def linear_svm(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
 class OneVersusOne:
     """A linear support vector machine for each pair of classes."""
 
-    def __init__(self, rows: np.ndarray, labels: np.ndarray) -> None:
-        self.classes = sorted(set(labels.tolist()))
+    def __init__(self, classes: set[str]) -> None:
+        self.classes = sorted(classes)
         self.pairs = list(combinations(range(len(self.classes)), 2))
-        self.weights = np.zeros((rows.shape[1], len(self.pairs)))
-        for column, (a, b) in enumerate(self.pairs):
-            here = (labels == self.classes[a]) | (labels == self.classes[b])
-            signs = np.where(labels[here] == self.classes[a], 1.0, -1.0)
-            self.weights[:, column] = linear_svm(rows[here], signs)
+        self.weights = np.zeros((FEATURES, len(self.pairs)))
+
+    def learned(self, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """For each pair, the weights in units and a 1; zeros if a class has no row."""
+        found = np.zeros((len(self.pairs), FEATURES + 1), np.int64)
+        for number, (a, b) in enumerate(self.pairs):
+            first, second = labels == self.classes[a], labels == self.classes[b]
+            if first.any() and second.any():
+                here = first | second
+                weights = linear_svm(rows[here], np.where(first[here], 1.0, -1.0))
+                found[number] = [*np.rint(weights * float(UNIT)).astype(np.int64), 1]
+        return found
 
     def predict(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best class of each row, and its mean share in its pairs."""
@@ -103,13 +121,31 @@ class OneVersusOne:
 
 
 class LanguageModel:
-    def __init__(self, rows: np.ndarray, languages: np.ndarray) -> None:
+    def __init__(self, languages: list[str]) -> None:
         family = {code: name for name, codes in FAMILIES.items() for code in codes}
-        families = np.array([family.get(code, code) for code in languages], object)
-        self.family = OneVersusOne(rows, families)
-        self.within = [OneVersusOne(rows[families == f], languages[families == f])
+        self.families = {code: family.get(code, code) for code in languages}
+        self.family = OneVersusOne(set(self.families.values()))
+        self.within = [OneVersusOne({c for c in languages if self.families[c] == f})
                        for f in self.family.classes]
 
+    def learned(self, pairs: list[tuple[str, str]]) -> np.ndarray:
+        """What all pairs of classes learn from one sample of ``(language, text)``."""
+        parts = [(lang, part) for lang, text in sorted(pairs) for part in _excerpts(text)
+                 if LETTER.search(part)]
+        rows = np.stack([features(part).astype(np.float32) for _, part in parts])
+        languages = np.array([lang for lang, _ in parts], object)
+        families = np.array([self.families[lang] for lang in languages], object)
+        return np.concatenate([self.family.learned(rows, families),
+                               *(model.learned(rows, languages) for model in self.within)])
+
+    def average(self, total: np.ndarray) -> None:
+        """Set the weights to the mean of all samples, given the sum of ``learned``."""
+        weights = (total[:, :-1] / (np.maximum(total[:, -1:], 1) * float(UNIT))).T
+        start = 0
+        for model in (self.family, *self.within):
+            model.weights = weights[:, start:start + len(model.pairs)]
+            start += len(model.pairs)
+
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and a score from 0 to 1."""
         found, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
@@ -128,34 +164,37 @@ class LanguageModel:
 
 
 def learn(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """A model learned from at most ``sample_documents`` rows of ``labelled``
-    (``text, lang``), about as many of each language. Rows are chosen by a hash
-    of their text, so the same rows give the same model. Null texts and
-    languages are left out; with no row left, every text is undetermined."""
-    usable = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    """A model learned from all rows of ``labelled`` (``text, lang``), in samples
+    of about ``sample_documents``. Rows are dealt by a hash of their text, so the
+    same rows in any layout give the same model; copies count once. Null
+    languages and texts without a letter are left out; with no row left, every
+    text is undetermined."""
+    usable = labelled.select("text", "lang").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageModel(np.zeros((0, FEATURES)), np.zeros(0, object))
-    each = sample_documents / len(counts)
-    share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sorted(counts.items())
-                                        for x in (lang, min(1.0, each / n)))), F.col("lang"))
-    place = F.xxhash64("text", "lang")
-    # By hash, so that the same rows in any layout give the same model. Copies count once.
-    chosen = (usable.where(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20)).distinct()
-              .orderBy(place, "text", "lang").limit(sample_documents))
-
-    def convert(batch: pa.RecordBatch) -> dict[str, object]:
-        pairs = [(lang, part) for text, lang in zip(batch.column("text").to_pylist(),
-                                                    batch.column("lang").to_pylist())
-                 for part in _excerpts(text) if LETTER.search(part)]
-        return {"lang": [lang for lang, _ in pairs],
-                "features": [features(part).astype(np.float32).tobytes() for _, part in pairs]}
-
-    sample = map_batches(chosen, "lang string, features binary", convert).collect()
-    sample.sort()
-    rows = np.frombuffer(b"".join(r.features for r in sample), np.float32)
-    return LanguageModel(rows.reshape(len(sample), FEATURES),
-                         np.array([r.lang for r in sample], object))
+    languages = sorted(counts)
+    model = LanguageModel(languages)
+    if len(languages) < 2:
+        return model
+    samples = -(-sum(counts.values()) // sample_documents)
+    joined = F.element_at(F.create_map(*(F.lit(x) for lang in languages for x in (
+        lang, min(samples, -(-LEAST_OF_LANGUAGE * samples // counts[lang]))))), F.col("lang"))
+    turn = F.explode(F.sequence(F.lit(1), joined)).alias("turn")
+    dealt = (usable.select("text", "lang", turn)
+             .groupBy(F.pmod(F.xxhash64("text", "lang") + F.col("turn"), F.lit(samples)).alias("sample"))
+             .agg(F.collect_set(F.struct("lang", "text")).alias("pairs")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blank, total = LanguageModel(languages), 0
+        for batch in batches:
+            for pairs in batch.column("pairs"):
+                total = total + blank.learned([(p["lang"], p["text"]) for p in pairs.as_py()])
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    totals = saved(dealt.select("pairs").mapInArrow(run, "total binary")).rdd.map(
+        lambda row: np.frombuffer(row.total, np.int64))
+    model.average(totals.treeReduce(np.add).reshape(-1, FEATURES + 1))
+    return model
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:

@@ -336,6 +336,18 @@ def test_languages_of_one_family_are_told_apart(spark, nothing):
     assert language_id.learn(nothing).predict(["text"])[0] == ["und"]
 
 
+def test_languages_are_learned_from_all_documents(spark):
+    # Made-up words, each in a few documents: one sample of them holds too few.
+    draw = np.random.default_rng(5)
+    words = ["".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(120)]
+    lang = {word: "en" if k % 2 else "de" for k, word in enumerate(words)}
+    rows = [(f"{word} {word} {'abcdefghij'[k]}", lang[word]) for word in words for k in range(10)]
+    model = language_id.learn(spark.createDataFrame(rows, "text string, lang string"),
+                              sample_documents=60)
+    found, _ = model.predict([f"{word} {word}" for word in words])
+    assert np.mean([f == lang[word] for f, word in zip(found, words)]) > 0.95
+
+
 def test_empty_tables_give_empty_results(spark, nothing, tmp_path):
     path = trie_bpe.tokenizer_path("word_bpe_49k.json")
     token_files.write_token_files(nothing, str(tmp_path / "ids"), path, end_id=1)
