@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lakemart.llm.components import connected_components
 from lakemart.llm.frames import broadcast_if_small, saved
 
-NOT_WORD = r"[^\p{L}\p{N}]+"
+NOT_WORD = r"[^\p{L}\p{N}]++"
 FUZZY_WORDS = 5
 # An order sorts words by their hashes, rotated by its number times ``TURN`` bits.
 ORDERS, TURN = 16, 4
@@ -179,10 +179,12 @@ def _links(docs: DataFrame) -> DataFrame:
              .join(groups.toDF("one", "one_label"), "one", "left")
              .select("key", "hash", "label", F.coalesce("one_label", "one").alias("one_label")))
     keyed = saved(keyed.join(about, "hash"))
-    # Of two lines in different groups, one at least is not in that of ``one``.
+    # Of two lines in different groups, one at least is not in that of ``one``. If
+    # neither is, they meet in both orders, of which one is enough.
     others = keyed.where("label <> one_label")
     apart = (others.alias("x").join(keyed.alias("y"), "key")
-             .where(_may_be_alike("x.", "y.") & F.expr("x.label <> y.label"))
+             .where(_may_be_alike("x.", "y.") & F.expr(
+                 "x.label <> y.label AND (x.hash < y.hash OR y.label = y.one_label)"))
              .select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")))
     return links.union(_alike_pairs(docs, distinct, apart))
 
